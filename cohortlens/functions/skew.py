@@ -1,0 +1,64 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A row-level join of the event log with the user table puts every row of a
+user in one shuffle partition. One integration account can produce a tenth of
+all events (or, by assumption, a third), and that partition would then be a
+straggler task of unbounded size.
+
+``salted_join`` finds the hot keys first: keys that hold at least
+``min_share`` of the fact rows. There are at most ``1 / min_share`` of them,
+which bounds the broadcast that marks them. Fact rows of hot keys are spread
+over ``buckets`` salts by a hash of the row; the matching dimension rows are
+replicated once per salt, and only for hot keys. Cold keys join as usual with
+salt 0. The result holds exactly the rows of the plain join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+HOT = "_hot"
+
+
+def hot_keys(fact: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows of ``fact`` (at most ``1 / min_share`` keys)."""
+    counts = fact.groupBy(key).agg(F.count("*").alias("_n"))
+    threshold = counts.select(F.sum("_n") * F.lit(min_share)).scalar()
+    return counts.where((F.col("_n") >= threshold) & F.col(key).isNotNull()).select(key)
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    buckets: int = 64,
+    min_share: float = 0.01,
+) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the hot keys of ``fact`` spread over ``buckets`` tasks.
+
+    ``dim`` must hold at most one row per key. ``how`` is ``"inner"`` or
+    ``"left"`` (fact rows are never lost or repeated).
+    """
+    hot = F.broadcast(hot_keys(fact, key, min_share).withColumn(HOT, F.lit(True)))
+    salted_fact = (
+        fact.join(hot, key, "left")
+        .withColumn(
+            SALT,
+            F.when(F.col(HOT), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))).otherwise(
+                F.lit(0)
+            ),
+        )
+        .drop(HOT)
+    )
+    salted_dim = (
+        dim.join(hot, key, "left")
+        .withColumn(
+            SALT,
+            F.explode(F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop(HOT)
+    )
+    return salted_fact.join(salted_dim, [key, SALT], how).drop(SALT)

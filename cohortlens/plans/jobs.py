@@ -13,7 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import activity, churn, cohorts, funnel, kpis
+from cohortlens.operators import activity, churn, cohorts, funnel, kpis, lifecycle, quality
+from cohortlens.plans import batch, incremental, ingest
+from cohortlens.plans.workspace import fresh_dir, job_dir
+from cohortlens.sources.files import read_back, write_table
 from cohortlens.sources.tables import Tables
 
 # Last day of the product's activity data; idle users are measured at it.
@@ -224,3 +227,90 @@ def insight_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     summary, retention, _ = _summary(_t(spark, data_dir))
     return kpis.dashboard_measures(summary, retention)
+
+
+# Loading and input checks
+
+
+def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir).users()
+
+
+def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir).events().select(
+        "user_id", "event_time", "event_type", "feature", "event_date", "activity_month"
+    )
+
+
+def user_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    result = quality.user_validation(t.raw_users(), t.users())
+    return ingest.write_user_validation(result, job_dir(spark, "user_validation", data_dir))
+
+
+def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    result = quality.event_validation(t.raw_events(), t.users())
+    return ingest.write_event_validation(result, job_dir(spark, "event_validation", data_dir))
+
+
+def deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    dedup = quality.deduplicated_events(t.raw_events())
+    path = f"{job_dir(spark, 'deduplicated_events', data_dir)}/events"
+    write_table(dedup, path)
+    return read_back(spark, path, dedup.schema)
+
+
+def event_ingest_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{job_dir(spark, 'event_ingest_partitioned', data_dir)}/events"
+    ingest.ingest_partitioned(_t(spark, data_dir).raw_events(), path)
+    return ingest.partition_summary(ingest.read_partitioned(spark, path))
+
+
+def user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lifecycle.user_lifecycle(t.users(), t.events())
+
+
+# Batch run, export and incremental merges
+
+
+def dashboard_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    raw_users, raw_events = t.raw_users(), t.raw_events()
+    return batch.dashboard_batch_run(raw_users, raw_events, f"{job_dir(spark, 'dashboard_batch_run', data_dir)}/tables")
+
+
+def dashboard_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    raw_users, raw_events = t.raw_users(), t.raw_events()
+    root = job_dir(spark, "dashboard_dataset_export", data_dir)
+    batch.dashboard_batch_run(raw_users, raw_events, f"{root}/tables").collect()
+    calendar = activity.calendar_activity(t.events())
+    write_table(calendar, f"{root}/tables/calendar_activity")
+    names = (*batch.DASHBOARD_TABLES, "calendar_activity")
+    schemas = {name: spark.read.parquet(f"{root}/tables/{name}").schema for name in names}
+    tables = {name: read_back(spark, f"{root}/tables/{name}", schemas[name]) for name in names}
+    return batch.export_and_verify(spark, tables, f"{root}/csv")
+
+
+def _merge_in_runs(spark: SparkSession, data_dir: str, job: str, merge) -> DataFrame:
+    raw = _t(spark, data_dir).raw_events()
+    state = fresh_dir(spark, job, data_dir)
+    for through in incremental.arrival_cutoffs(raw, MERGE_RUNS):
+        merge(raw, state, through)
+    # A repeated run finds no pending batch and leaves the table as it is.
+    return merge(raw, state, None)
+
+
+# Merge runs the incremental jobs make over the log's arrival days.
+MERGE_RUNS = 4
+
+
+def dau_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge_in_runs(spark, data_dir, "dau_incremental_merge", incremental.merge_daily_active_users)
+
+
+def user_activity_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge_in_runs(spark, data_dir, "user_activity_state_merge", incremental.merge_activity_state)

@@ -146,3 +146,18 @@ class Tables:
 
     def events(self) -> DataFrame:
         return load_events(self.raw_events())
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+LOAD_USERS_SQL = """
+SELECT DISTINCT user_id, signup_date, CAST(date_trunc('month', signup_date) AS DATE) AS signup_month,
+       channel, plan, country
+FROM app_users WHERE user_id IS NOT NULL AND signup_date IS NOT NULL
+"""
+
+LOAD_EVENTS_SQL = """
+SELECT user_id, event_time, event_type, feature, CAST(event_time AS DATE) AS event_date,
+       CAST(date_trunc('month', event_time) AS DATE) AS activity_month
+FROM app_events
+"""
