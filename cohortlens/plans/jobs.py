@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import activity, churn, cohorts, funnel, kpis, lifecycle, quality
+from cohortlens.operators import activity, approx, churn, cohorts, funnel, kpis, lifecycle, quality, scoring
 from cohortlens.plans import batch, incremental, ingest
 from cohortlens.plans.workspace import fresh_dir, job_dir
 from cohortlens.sources.files import read_back, write_table
@@ -314,3 +314,32 @@ def dau_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_in_runs(spark, data_dir, "user_activity_state_merge", incremental.merge_activity_state)
+
+
+# Approximate metrics and scoring
+
+# The churn model is fitted at the end of one quarter and applied at the next.
+CHURN_FIT_AT = dt.date(2025, 9, 30)
+CHURN_APPLY_AT = dt.date(2025, 12, 31)
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(_t(spark, data_dir).events())
+
+
+def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_users(_t(spark, data_dir).events())
+
+
+def approx_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_stickiness(_t(spark, data_dir).events())
+
+
+def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return approx.approx_cohort_retention(t.users(), t.events())
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return scoring.churn_risk_scores(t.users(), t.raw_events(), CHURN_FIT_AT, CHURN_APPLY_AT)
