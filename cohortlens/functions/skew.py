@@ -5,12 +5,17 @@ user in one shuffle partition. One integration account can produce a tenth of
 all events (or, by assumption, a third), and that partition would then be a
 straggler task of unbounded size.
 
-``salted_join`` finds the hot keys first: keys that hold at least
-``min_share`` of the fact rows. There are at most ``1 / min_share`` of them,
-which bounds the broadcast that marks them. Fact rows of hot keys are spread
-over ``buckets`` salts by a hash of the row; the matching dimension rows are
-replicated once per salt, and only for hot keys. Cold keys join as usual with
-salt 0. The result holds exactly the rows of the plain join.
+``hot_keys`` finds the keys that may hold at least ``min_share`` of the rows
+with Spark's frequent-items sketch (``DataFrame.stat.freqItems``): one pass
+over the key column, each task keeping at most ``1 / min_share`` counters, so
+the list that reaches the driver is bounded by the parameter, never by the
+data. The sketch never misses a key above the share; a false positive only
+salts a key that did not need it.
+
+``salted_join`` spreads the fact rows of hot keys over ``buckets`` salts by a
+hash of the row; the matching dimension rows are replicated once per salt,
+and only for hot keys. Cold keys join as usual with salt 0. The result holds
+exactly the rows of the plain join.
 """
 
 from __future__ import annotations
@@ -19,14 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-HOT = "_hot"
 
 
-def hot_keys(fact: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows of ``fact`` (at most ``1 / min_share`` keys)."""
-    counts = fact.groupBy(key).agg(F.count("*").alias("_n"))
-    threshold = counts.select(F.sum("_n") * F.lit(min_share)).scalar()
-    return counts.where((F.col("_n") >= threshold) & F.col(key).isNotNull()).select(key)
+def hot_keys(fact: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """Keys that may hold at least ``min_share`` of the rows of ``fact`` (at most about ``1 / min_share``)."""
+    row = fact.select(key).stat.freqItems([key], support=min_share).first()
+    return sorted(k for k in row[0] if k is not None)
 
 
 def salted_join(
@@ -35,30 +38,29 @@ def salted_join(
     key: str,
     how: str = "left",
     buckets: int = 64,
+    hot: list | None = None,
     min_share: float = 0.01,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with the hot keys of ``fact`` spread over ``buckets`` tasks.
 
     ``dim`` must hold at most one row per key. ``how`` is ``"inner"`` or
-    ``"left"`` (fact rows are never lost or repeated).
+    ``"left"`` (fact rows are never lost or repeated). ``hot`` is the list of
+    keys to spread; by default it is found with :func:`hot_keys`. Pass it when
+    the hot keys are better found on a cheaper table, such as the raw log
+    before an aggregation that ``fact`` is built from.
     """
-    hot = F.broadcast(hot_keys(fact, key, min_share).withColumn(HOT, F.lit(True)))
-    salted_fact = (
-        fact.join(hot, key, "left")
-        .withColumn(
-            SALT,
-            F.when(F.col(HOT), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))).otherwise(
-                F.lit(0)
-            ),
-        )
-        .drop(HOT)
+    if hot is None:
+        hot = hot_keys(fact, key, min_share)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(*hot)
+    salted_fact = fact.withColumn(
+        SALT,
+        F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets)).cast("int")).otherwise(
+            F.lit(0)
+        ),
     )
-    salted_dim = (
-        dim.join(hot, key, "left")
-        .withColumn(
-            SALT,
-            F.explode(F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop(HOT)
+    salted_dim = dim.withColumn(
+        SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
     )
     return salted_fact.join(salted_dim, [key, SALT], how).drop(SALT)

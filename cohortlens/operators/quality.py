@@ -6,7 +6,8 @@ row with a null field still collapse), which removes the duplicate check's
 window and gives every check one row per distinct event. The unknown-user
 check is the only lookup; it is a salted join (see
 :mod:`cohortlens.functions.skew`), so the hot integration account does not
-land in one task.
+land in one task. Its hot keys are found on the raw log's ``user_id`` column,
+one cheap pass, rather than on the grouped rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_VOCABULARY, Vocabulary
 from cohortlens.functions.dates import month_start
-from cohortlens.functions.skew import salted_join
+from cohortlens.functions.skew import hot_keys, salted_join
 from cohortlens.functions.sql_text import USERS_CTE, month_sql, quoted, with_ctes
 
 EVENT_COLUMNS = ("user_id", "event_time", "event_type", "feature", "received_at")
@@ -106,7 +107,8 @@ class EventValidation:
 def event_validation(raw_events: DataFrame, users: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> EventValidation:
     """Classify every event row: the first failing check, ``duplicate`` for extra copies, else valid."""
     known = users.select("user_id", F.lit(True).alias("_known_user"))
-    groups = salted_join(deduplicated_events(raw_events), known, "user_id", "left")
+    hot = hot_keys(raw_events, "user_id")
+    groups = salted_join(deduplicated_events(raw_events), known, "user_id", "left", hot=hot)
     return EventValidation(groups.withColumn("reason", _first_reason(vocab)).drop("_known_user"))
 
 

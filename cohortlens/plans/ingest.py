@@ -24,18 +24,26 @@ from cohortlens.sources.tables import EVENTS_SCHEMA
 PARTITIONED_EVENTS_SCHEMA = T.StructType(EVENTS_SCHEMA.fields + [T.StructField("activity_month", T.DateType())])
 
 
-def ingest_partitioned(raw_events: DataFrame, out_path: str) -> None:
-    """Write every event row once, repeats included, into the partition of its activity month."""
+def write_by_month(rows: DataFrame, out_path: str, replace: str = "dynamic") -> None:
+    """Write rows carrying ``activity_month`` into one folder per month, a few contiguous files each.
+
+    ``replace="dynamic"`` replaces only the months present in ``rows``;
+    ``"static"`` replaces the whole table, for outputs recomputed from all input.
+    """
     (
-        raw_events.withColumn("activity_month", month_start("event_time"))
-        .repartitionByRange("activity_month", "event_time")
+        rows.repartitionByRange("activity_month", "event_time")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", replace)
         .partitionBy("activity_month")
         .parquet(out_path)
     )
 
 
+def ingest_partitioned(raw_events: DataFrame, out_path: str) -> None:
+    """Write every event row once, repeats included, into the partition of its activity month."""
+    write_by_month(raw_events.withColumn("activity_month", month_start("event_time")), out_path)
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """The month-partitioned log; filters on ``activity_month`` prune partitions."""
     return spark.read.schema(PARTITIONED_EVENTS_SCHEMA).parquet(path)
@@ -57,8 +65,8 @@ def write_event_validation(result: EventValidation, out_dir: str) -> DataFrame:
     groups_path = f"{out_dir}/classified_groups"
     write_table(result.groups, groups_path)
     groups = EventValidation(read_back(spark, groups_path, result.groups.schema))
-    write_table(groups.clean().withColumn("activity_month", month_start("event_time")), f"{out_dir}/clean_events",
-                partition_by=("activity_month",))
+    clean = groups.clean().withColumn("activity_month", month_start("event_time"))
+    write_by_month(clean, f"{out_dir}/clean_events", replace="static")
     write_table(groups.quarantine(), f"{out_dir}/quarantined_events")
     return groups.report()
 
