@@ -1,14 +1,17 @@
 """The dashboard batch run and its CSV export.
 
 The batch run computes the seven dashboard tables from the users and the
-event log and overwrites them in an output folder. All seven are one lazy
-graph over two shared intermediates, which are persisted for the run and
-released at the end:
+event log and overwrites them in an output folder. The five base tables are
+one lazy graph over two shared intermediates, persisted for the run and
+released at the end, and are written as concurrent jobs:
 
 * distinct engaged user-days, from which DAU, user-months, MAU, retention and
   churn are all derived (the expensive distinct runs once);
 * per-user stage flags joined to the users, the base of the funnel.
 
+The retention matrix and the KPI summary are then computed from the written
+base tables, which also cuts their lineage.
+
 Persisted blocks are recomputed from lineage if an executor is lost; the
 lineage is a few stages long, so no checkpoint is needed. Inputs are resolved
 before anything is written, so a missing input fails the run with nothing
@@ -17,6 +20,7 @@ written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -40,14 +44,16 @@ DASHBOARD_TABLES = (
 )
 
 
-def dashboard_tables(
-    raw_users: DataFrame, raw_events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY
+BASE_TABLES = ("daily_active_users", "monthly_active_users", "cohort_retention", "churn_summary", "dropoff_funnel")
+
+
+def base_tables(
+    users: DataFrame, raw_events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY
 ) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    """The seven dashboard tables as lazy DataFrames, plus the persisted intermediates.
+    """The five tables computed from the inputs, as lazy DataFrames, plus the persisted intermediates.
 
     The caller unpersists the intermediates once the tables are written.
     """
-    users = load_users(raw_users)
     events = load_events(raw_events)
     days = activity.user_days(events, vocab).persist(StorageLevel.MEMORY_AND_DISK)
     stages = funnel.user_stages(users, raw_events, vocab).persist(StorageLevel.MEMORY_AND_DISK)
@@ -55,21 +61,41 @@ def dashboard_tables(
     dau = activity.dau_from_days(days)
     months = activity.months_from_days(days)
     mau = activity.mau_from_months(months)
-    retention = cohorts.cohort_retention_from(users, months)
-    churn_table = churn.churn_from(mau, churn.monthly_churned_users(events, vocab))
-    long_funnel = funnel.funnel_from_stages(stages, "channel", vocab)
     tables = {
         "daily_active_users": activity.stickiness_from(dau, mau),
         "monthly_active_users": mau,
-        "cohort_retention": retention,
-        "cohort_retention_matrix": cohorts.retention_matrix(retention),
-        "churn_summary": churn_table,
-        "dropoff_funnel": long_funnel,
-        "dashboard_summary": kpis.dashboard_summary(users, dau, mau, retention, churn_table, long_funnel, vocab),
+        "cohort_retention": cohorts.cohort_retention_from(users, months),
+        "churn_summary": churn.churn_from(mau, churn.monthly_churned_users(events, vocab)),
+        "dropoff_funnel": funnel.funnel_from_stages(stages, "channel", vocab),
     }
     return tables, [days, stages]
 
 
+def derived_tables(users: DataFrame, base: dict[str, DataFrame], vocab: Vocabulary = DEFAULT_VOCABULARY):
+    """The retention matrix and the KPI summary, computed from the (written) base tables."""
+    retention = base["cohort_retention"]
+    return {
+        "cohort_retention_matrix": cohorts.retention_matrix(retention),
+        "dashboard_summary": kpis.dashboard_summary(
+            users,
+            base["daily_active_users"],
+            base["monthly_active_users"],
+            retention,
+            base["churn_summary"],
+            base["dropoff_funnel"],
+            vocab,
+        ),
+    }
+
+
+def write_concurrently(tables: dict[str, DataFrame], out_dir: str, fmt: str) -> None:
+    """Write independent tables as concurrent Spark jobs, so small jobs share the executors."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = [pool.submit(write_table, df, f"{out_dir}/{name}", fmt) for name, df in tables.items()]
+        for future in futures:
+            future.result()
+
+
 def _row_counts(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame], fmt: str) -> DataFrame:
     parts = [
         read_back(spark, f"{out_dir}/{name}", df.schema, fmt).agg(
@@ -89,18 +115,25 @@ def dashboard_batch_run(
 ) -> DataFrame:
     """Compute and overwrite the seven dashboard tables under ``out_dir``.
 
+    The five base tables are written first, as concurrent jobs over the shared
+    persisted intermediates; the matrix and the summary are then computed from
+    the written tables, which are a few hundred rows, instead of from the log.
     Returns ``table_name, rows`` for each written table, read back from the
     output. A rerun on the same input writes the same tables.
     """
     spark = raw_users.sparkSession
-    tables, cached = dashboard_tables(raw_users, raw_events, vocab)
+    users = load_users(raw_users)
+    base, cached = base_tables(users, raw_events, vocab)
     try:
-        for name, df in tables.items():
-            write_table(df, f"{out_dir}/{name}", fmt)
+        write_concurrently(base, out_dir, fmt)
     finally:
         for df in cached:
             df.unpersist()
-    return _row_counts(spark, out_dir, tables, fmt)
+    written = {name: read_back(spark, f"{out_dir}/{name}", df.schema, fmt) for name, df in base.items()}
+    derived = derived_tables(users, written, vocab)
+    write_concurrently(derived, out_dir, fmt)
+    tables = {**base, **derived}
+    return _row_counts(spark, out_dir, {name: tables[name] for name in DASHBOARD_TABLES}, fmt)
 
 
 def export_and_verify(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -140,7 +173,8 @@ def export_and_verify(spark: SparkSession, tables: dict[str, DataFrame], out_dir
 # Reference SQL (DuckDB, tables as views under their names).
 
 
-def _table_sql() -> dict[str, str]:
+def dashboard_table_sql() -> dict[str, str]:
+    """Reference SQL of each dashboard table and of the calendar."""
     from cohortlens.operators import activity as a
     from cohortlens.operators import churn as c
     from cohortlens.operators import cohorts as h
@@ -160,7 +194,7 @@ def _table_sql() -> dict[str, str]:
 
 
 def _counts_sql(names, export: bool) -> str:
-    sql = _table_sql()
+    sql = dashboard_table_sql()
     parts = []
     for name in names:
         body = sql[name].strip()

@@ -37,3 +37,16 @@ def test_matches_reference_odd(spark, data_root, name):
         pytest.skip("no odd copy of the tables")
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batch_run_tables_match_reference(spark, data_root, scratch, folder):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} copy of the tables")
+    t = tables.Tables(spark, data_dir)
+    out = os.path.join(scratch, "tables")
+    batch.dashboard_batch_run(t.raw_users(), t.raw_events(), out).collect()
+    sql = batch.dashboard_table_sql()
+    for name in batch.DASHBOARD_TABLES:
+        assert_same_rows(spark.read.parquet(os.path.join(out, name)), sql[name], data_dir)
