@@ -61,7 +61,11 @@ STAGE_FLAG_COLUMNS = ("signup", "onboarding_completed", "first_key_action", "bec
 
 def user_stages(users: DataFrame, raw_events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Every user with channel, plan, country and the four stage flags (0 without events)."""
-    flags = stage_flags(raw_events, vocab)
+    return user_stages_from(users, stage_flags(raw_events, vocab))
+
+
+def user_stages_from(users: DataFrame, flags: DataFrame) -> DataFrame:
+    """Join per-user stage flags onto every user; users without flags get 0."""
     return users.select("user_id", "channel", "plan", "country").join(flags, "user_id", "left").select(
         "user_id",
         "channel",

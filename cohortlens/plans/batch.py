@@ -2,12 +2,11 @@
 
 The batch run computes the seven dashboard tables from the users and the
 event log and overwrites them in an output folder. The five base tables are
-one lazy graph over two shared intermediates, persisted for the run and
-released at the end, and are written as concurrent jobs:
-
-* distinct engaged user-days, from which DAU, user-months, MAU, retention and
-  churn are all derived (the expensive distinct runs once);
-* per-user stage flags joined to the users, the base of the funnel.
+one lazy graph over the activity digest (see
+:mod:`cohortlens.operators.digest`): the log is read and reduced to distinct
+user-day rows once, persisted for the run and released at the end, and DAU,
+MAU, retention, churn and the funnel flags are all small aggregations over it.
+The five are written as concurrent jobs.
 
 The retention matrix and the KPI summary are then computed from the written
 base tables, which also cuts their lineage.
@@ -23,12 +22,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_VOCABULARY, Vocabulary
 from cohortlens.operators import activity, churn, cohorts, funnel, kpis
+from cohortlens.operators.digest import activity_digest
 from cohortlens.sources.files import read_back, write_table
 from cohortlens.sources.tables import load_events, load_users
 
@@ -50,25 +49,20 @@ BASE_TABLES = ("daily_active_users", "monthly_active_users", "cohort_retention",
 def base_tables(
     users: DataFrame, raw_events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY
 ) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    """The five tables computed from the inputs, as lazy DataFrames, plus the persisted intermediates.
+    """The five tables computed from the inputs, as lazy DataFrames, plus the persisted digest.
 
-    The caller unpersists the intermediates once the tables are written.
+    The caller unpersists the returned frames once the tables are written.
     """
-    events = load_events(raw_events)
-    days = activity.user_days(events, vocab).persist(StorageLevel.MEMORY_AND_DISK)
-    stages = funnel.user_stages(users, raw_events, vocab).persist(StorageLevel.MEMORY_AND_DISK)
-
-    dau = activity.dau_from_days(days)
-    months = activity.months_from_days(days)
-    mau = activity.mau_from_months(months)
+    g = activity_digest(load_events(raw_events), vocab).persist()
+    dau, mau = g.daily_active_users(), g.monthly_active_users()
     tables = {
         "daily_active_users": activity.stickiness_from(dau, mau),
         "monthly_active_users": mau,
-        "cohort_retention": cohorts.cohort_retention_from(users, months),
-        "churn_summary": churn.churn_from(mau, churn.monthly_churned_users(events, vocab)),
-        "dropoff_funnel": funnel.funnel_from_stages(stages, "channel", vocab),
+        "cohort_retention": cohorts.cohort_retention_from(users, g.active_months()),
+        "churn_summary": churn.churn_from_counts(g.monthly_counts()),
+        "dropoff_funnel": funnel.funnel_from_stages(funnel.user_stages_from(users, g.stage_flags()), "channel", vocab),
     }
-    return tables, [days, stages]
+    return tables, [g.rows]
 
 
 def derived_tables(users: DataFrame, base: dict[str, DataFrame], vocab: Vocabulary = DEFAULT_VOCABULARY):

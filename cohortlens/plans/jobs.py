@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import activity, approx, churn, cohorts, funnel, kpis, lifecycle, quality, scoring
+from cohortlens.operators.digest import ActivityDigest, activity_digest
 from cohortlens.plans import batch, incremental, ingest
 from cohortlens.plans.workspace import fresh_dir, job_dir
 from cohortlens.sources.files import read_back, write_table
@@ -31,6 +32,11 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _digest(t: Tables) -> ActivityDigest:
+    """One pass over the log shared by every metric of a query that needs several."""
+    return activity_digest(t.events())
+
+
 # Activity
 
 
@@ -47,7 +53,8 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.stickiness(_t(spark, data_dir).events())
+    g = _digest(_t(spark, data_dir))
+    return activity.stickiness_from(g.daily_active_users(), g.monthly_active_users())
 
 
 def user_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +62,14 @@ def user_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.calendar_activity(_t(spark, data_dir).events())
+    g = _digest(_t(spark, data_dir))
+    return activity.calendar_from(g.daily_active_users(), g.monthly_active_users())
 
 
 def monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return activity.monthly_overview(t.users(), t.events())
+    g = _digest(t)
+    return activity.monthly_overview_from(t.users(), g.monthly_active_users(), g.monthly_churned_users())
 
 
 def unlisted_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +127,11 @@ def monthly_churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_summary(_t(spark, data_dir).events())
+    return churn.churn_from_counts(_digest(_t(spark, data_dir)).monthly_counts())
 
 
 def churn_summary_null_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.churn_summary(_t(spark, data_dir).events(), first_rate=None)
+    return churn.churn_from_counts(_digest(_t(spark, data_dir)).monthly_counts(), first_rate=None)
 
 
 def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,9 +195,9 @@ def chart_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _t(spark, data_dir).events()
+    g = _digest(_t(spark, data_dir))
     return kpis.latest_kpis(
-        activity.daily_active_users(events), activity.monthly_active_users(events), churn.churn_summary(events)
+        g.daily_active_users(), g.monthly_active_users(), churn.churn_from_counts(g.monthly_counts())
     )
 
 
@@ -201,15 +210,15 @@ def recent_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    users, events, raw = t.users(), t.events(), t.raw_events()
-    retention = cohorts.cohort_retention(users, events)
-    long_funnel = funnel.dropoff_funnel(users, raw, "channel")
+    users, g = t.users(), _digest(t)
+    retention = cohorts.cohort_retention_from(users, g.active_months())
+    long_funnel = funnel.funnel_from_stages(funnel.user_stages_from(users, g.stage_flags()), "channel")
     summary = kpis.dashboard_summary(
         users,
-        activity.daily_active_users(events),
-        activity.monthly_active_users(events),
+        g.daily_active_users(),
+        g.monthly_active_users(),
         retention,
-        churn.churn_summary(events),
+        churn.churn_from_counts(g.monthly_counts()),
         long_funnel,
     )
     return summary, retention, long_funnel
