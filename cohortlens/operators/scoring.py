@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -125,6 +126,12 @@ def churn_risk_scores(
             RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=5, seed=seed),
         ]
     )
-    model = pipeline.fit(train)
+    # The trainer passes over its input several times (metadata, splits, bagging); keep the
+    # features instead of rebuilding them from the log each time.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(features_at(users, raw_events, apply_at, vocab))
     return scored.select("user_id", vector_to_array("probability")[1].alias("churn_probability"))
