@@ -2,21 +2,26 @@
 
 Rows arrive in batches, one per calendar date of ``received_at``. A merge run
 takes every batch that arrived after the last committed one (up to an
-optional ``through`` date), finds the keys those rows touch, recomputes just
-those keys over everything received so far and upserts them. Untouched keys
-keep their rows. Processing several pending batches in one run gives the same
-table as processing them one by one, because each touched key is recomputed
-over all rows received up to the run's last batch.
+optional ``through`` date) and upserts the keys those rows touch. Untouched
+keys keep their rows. Processing several pending batches in one run gives the
+same table as processing them one by one.
+
+A run reads the pending rows plus, from earlier arrivals, only the rows of
+the event days the pending rows touch. Those days are bounded by the calendar
+(a few weeks when rows arrive up to 20 days late), so the run collects them
+and filters the log by them and by their ``event_time`` range, which Parquet
+statistics and a month-partitioned layout can skip on. Nothing rescans the
+whole history:
+
+* DAU: each touched day is recounted over its rows received so far;
+* per-user activity state: first and last active day and the row count
+  combine with the old state directly; active days grow by the pending
+  user-days that no earlier arrival already had.
 
 Each run writes the merged table as a new version folder and then appends
 the batches it covered to a commit log. A run that stops before its commit
 leaves an orphan version that no reader uses; the next run starts again from
 the last committed batch, so no batch is counted twice.
-
-Touched days are bounded by the calendar, so they are broadcast; touched
-users are not, so that semi-join is left to the optimizer. Reading the log
-from the month-partitioned ingest table lets Spark prune months that no
-touched day falls in.
 """
 
 from __future__ import annotations
@@ -110,6 +115,7 @@ def _engaged_arrivals(raw_events: DataFrame, vocab: Vocabulary) -> DataFrame:
         F.col("event_type").isin(*vocab.engagement) & F.col("event_time").isNotNull()
     ).select(
         "user_id",
+        "event_time",
         wall_date("event_time").alias("activity_date"),
         wall_date("received_at").alias("batch_date"),
     )
@@ -124,26 +130,32 @@ def _pending(arrivals: DataFrame, last: dt.date | None, through: dt.date | None)
     return arrivals.where(cond)
 
 
-def _merge_run(
-    table: VersionedTable,
-    arrivals: DataFrame,
-    through: dt.date | None,
-    key: str,
-    recompute,
-    broadcast_keys: bool,
-) -> DataFrame:
+def _on_days(arrivals: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Rows whose event day is one of ``days``; the time range lets the scan skip other files."""
+    lo = dt.datetime.combine(min(days), dt.time())
+    hi = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
+    in_range = (F.col("event_time") >= _ntz(lo)) & (F.col("event_time") < _ntz(hi))
+    return arrivals.where(in_range & F.col("activity_date").isin(*days))
+
+
+def _ntz(t: dt.datetime) -> F.Column:
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def _merge_run(table: VersionedTable, arrivals: DataFrame, through: dt.date | None, key: str, merge) -> DataFrame:
+    """One run: find pending batches and touched days, write ``merge(...)`` as a new version, commit."""
     last, _ = table.last_commit()
     pending = _pending(arrivals, last, through)
     batch_dates = pending.select("batch_date").distinct()
     stats = batch_dates.agg(F.count("*").alias("n"), F.max("batch_date").alias("hi")).first()
     if stats["n"] == 0:
         return table.current()
-    received = arrivals.where(F.col("batch_date") <= F.lit(stats["hi"]))
-    touched = pending.select(key).distinct()
-    touched_side = F.broadcast(touched) if broadcast_keys else touched
+    days = sorted(r[0] for r in pending.select("activity_date").distinct().collect())
+    history = _on_days(arrivals, days).where(F.col("batch_date") <= F.lit(stats["hi"]))
+    prior = history.where(F.col("batch_date") <= F.lit(last)) if last is not None else history.limit(0)
     old = table.current()
-    fresh = recompute(received.join(touched_side, key, "left_semi"), pending, old)
-    merged = old.join(touched_side, key, "left_anti").unionByName(fresh)
+    fresh = merge(history, prior, pending, old)
+    merged = old.join(fresh.select(key), key, "left_anti").unionByName(fresh)
     version = table.write_version(merged)
     table.commit(batch_dates, version)
     return table.current()
@@ -158,8 +170,8 @@ def merge_daily_active_users(
     for the date; each run adds the pending days it covers.
     """
 
-    def recompute(received: DataFrame, pending: DataFrame, old: DataFrame) -> DataFrame:
-        dau = received.groupBy("activity_date").agg(F.count_distinct("user_id").alias("dau"))
+    def merge(history: DataFrame, prior: DataFrame, pending: DataFrame, old: DataFrame) -> DataFrame:
+        dau = history.groupBy("activity_date").agg(F.count_distinct("user_id").alias("dau"))
         added = pending.groupBy("activity_date").agg(F.count_distinct("batch_date").alias("added"))
         return (
             dau.join(added, "activity_date")
@@ -172,7 +184,7 @@ def merge_daily_active_users(
         )
 
     table = VersionedTable(raw_events.sparkSession, state_root, DAU_SCHEMA)
-    return _merge_run(table, _engaged_arrivals(raw_events, vocab), through, "activity_date", recompute, True)
+    return _merge_run(table, _engaged_arrivals(raw_events, vocab), through, "activity_date", merge)
 
 
 def merge_activity_state(
@@ -180,16 +192,33 @@ def merge_activity_state(
 ) -> DataFrame:
     """One merge run of the per-user activity state (first/last active day, active days, engagement rows)."""
 
-    def recompute(received: DataFrame, pending: DataFrame, old: DataFrame) -> DataFrame:
-        return received.groupBy("user_id").agg(
-            F.min("activity_date").alias("first_active_date"),
-            F.max("activity_date").alias("last_active_date"),
-            F.count_distinct("activity_date").alias("active_days"),
-            F.count("*").alias("engagement_events"),
+    def merge(history: DataFrame, prior: DataFrame, pending: DataFrame, old: DataFrame) -> DataFrame:
+        pending_days = pending.select("user_id", "activity_date").distinct()
+        seen_days = prior.select("user_id", "activity_date").distinct()
+        new_days = (
+            pending_days.join(seen_days, ["user_id", "activity_date"], "left_anti")
+            .groupBy("user_id")
+            .agg(F.count("*").alias("new_days"))
+        )
+        delta = pending.groupBy("user_id").agg(
+            F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"), F.count("*").alias("rows")
+        )
+        return (
+            delta.join(new_days, "user_id", "left")
+            .join(old, "user_id", "left")
+            .select(
+                "user_id",
+                F.least("first_active_date", "lo").alias("first_active_date"),
+                F.greatest("last_active_date", "hi").alias("last_active_date"),
+                (F.coalesce("active_days", F.lit(0)) + F.coalesce("new_days", F.lit(0))).cast("long").alias(
+                    "active_days"
+                ),
+                (F.coalesce("engagement_events", F.lit(0)) + F.col("rows")).cast("long").alias("engagement_events"),
+            )
         )
 
     table = VersionedTable(raw_events.sparkSession, state_root, ACTIVITY_STATE_SCHEMA)
-    return _merge_run(table, _engaged_arrivals(raw_events, vocab), through, "user_id", recompute, False)
+    return _merge_run(table, _engaged_arrivals(raw_events, vocab), through, "user_id", merge)
 
 
 def arrival_cutoffs(raw_events: DataFrame, runs: int) -> list[dt.date]:
