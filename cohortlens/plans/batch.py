@@ -19,8 +19,7 @@ written.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT_VOCABULARY, Vocabulary
 from cohortlens.operators import activity, churn, cohorts, funnel, kpis
 from cohortlens.operators.digest import activity_digest
-from cohortlens.sources.files import read_back, write_table
+from cohortlens.sources.files import read_back, run_concurrently, write_table
 from cohortlens.sources.tables import load_events, load_users
 
 # Output tables of the batch run, in the order they are written and reported.
@@ -83,11 +82,8 @@ def derived_tables(users: DataFrame, base: dict[str, DataFrame], vocab: Vocabula
 
 
 def write_concurrently(tables: dict[str, DataFrame], out_dir: str, fmt: str) -> None:
-    """Write independent tables as concurrent Spark jobs, so small jobs share the executors."""
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        futures = [pool.submit(write_table, df, f"{out_dir}/{name}", fmt) for name, df in tables.items()]
-        for future in futures:
-            future.result()
+    """Write independent tables as concurrent Spark jobs."""
+    run_concurrently([partial(write_table, df, f"{out_dir}/{name}", fmt) for name, df in tables.items()])
 
 
 def _row_counts(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame], fmt: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cohortlens.functions.dates import month_start
 from cohortlens.operators.quality import EventValidation, UserValidation
-from cohortlens.sources.files import read_back, write_table
+from cohortlens.sources.files import read_back, run_concurrently, write_table
 from cohortlens.sources.tables import EVENTS_SCHEMA
 
 PARTITIONED_EVENTS_SCHEMA = T.StructType(EVENTS_SCHEMA.fields + [T.StructField("activity_month", T.DateType())])
@@ -57,7 +57,7 @@ def partition_summary(partitioned: DataFrame) -> DataFrame:
 
 
 def write_event_validation(result: EventValidation, out_dir: str) -> DataFrame:
-    """Materialize the classified groups once, then write the clean and quarantine tables.
+    """Materialize the classified groups once, then write the clean and quarantine tables concurrently.
 
     Returns the per-reason report, computed from the materialized groups.
     """
@@ -66,8 +66,12 @@ def write_event_validation(result: EventValidation, out_dir: str) -> DataFrame:
     write_table(result.groups, groups_path)
     groups = EventValidation(read_back(spark, groups_path, result.groups.schema))
     clean = groups.clean().withColumn("activity_month", month_start("event_time"))
-    write_by_month(clean, f"{out_dir}/clean_events", replace="static")
-    write_table(groups.quarantine(), f"{out_dir}/quarantined_events")
+    run_concurrently(
+        [
+            lambda: write_by_month(clean, f"{out_dir}/clean_events", replace="static"),
+            lambda: write_table(groups.quarantine(), f"{out_dir}/quarantined_events"),
+        ]
+    )
     return groups.report()
 
 

@@ -8,6 +8,9 @@ so reading it back gives the same value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +53,14 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
             "mode", "FAILFAST"
         ).csv(path)
     return reader.format(fmt).load(path)
+
+
+def run_concurrently(writes: list[Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs, so small jobs share the executors.
+
+    Every write runs to its end; the first failure is raised after all finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+        for future in futures:
+            future.result()
