@@ -7,6 +7,10 @@ independent of the number of users; repeated rows cannot raise an estimate.
 With a relative standard deviation of 1% a sketch is about 12 KB, and small
 groups are counted almost exactly (linear counting).
 
+Stickiness uses Spark's mergeable HLL sketches (``hll_sketch_agg``): a
+month's estimate is the union of its days' sketches, so one pass over the log
+yields both DAU and MAU.
+
 Cohort retention keeps its cohort sizes exact. Its active users are
 estimated per cell from the distinct user-months of known users; the
 user-month reduction runs first so that the join with the users carries at
@@ -15,6 +19,8 @@ most one row per user and month, however hot an account is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,18 +54,35 @@ def approx_monthly_active_users(
     )
 
 
-def approx_stickiness(events: DataFrame, rsd: float = DEFAULT_RSD, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """Estimated DAU over estimated MAU per day, unrounded (it may exceed 1 by estimation error)."""
-    dau = approx_daily_active_users(events, rsd, vocab)
-    mau = approx_monthly_active_users(events, rsd, vocab)
+def lg_config_k(rsd: float) -> int:
+    """Sketch size for a relative standard deviation: about ``1.04 / sqrt(2 ** k)`` (k from 4 to 21)."""
+    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+
+def daily_sketches(events: DataFrame, rsd: float = DEFAULT_RSD, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """``activity_date, activity_month, sketch``: a mergeable HLL sketch of each day's engaged users."""
     return (
-        dau.withColumn("activity_month", month_start("activity_date"))
-        .join(F.broadcast(mau), "activity_month")
-        .select(
-            "activity_date",
-            "activity_month",
-            (F.col("dau_estimate") / F.col("mau_estimate")).alias("stickiness_estimate"),
-        )
+        engagement_events(events, vocab)
+        .groupBy("activity_date")
+        .agg(F.hll_sketch_agg("user_id", lg_config_k(rsd)).alias("sketch"))
+        .withColumn("activity_month", month_start("activity_date"))
+    )
+
+
+def approx_stickiness(events: DataFrame, rsd: float = DEFAULT_RSD, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Estimated DAU over estimated MAU per day, unrounded (it may exceed 1 by estimation error).
+
+    The log is read once: each day gets a mergeable sketch, and a month's
+    estimate is the union of its days' sketches (one small row per day).
+    """
+    days = daily_sketches(events, rsd, vocab)
+    months = days.groupBy("activity_month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("mau_estimate")
+    )
+    return days.join(F.broadcast(months), "activity_month").select(
+        "activity_date",
+        "activity_month",
+        (F.hll_sketch_estimate("sketch").cast("double") / F.col("mau_estimate")).alias("stickiness_estimate"),
     )
 
 

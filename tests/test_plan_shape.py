@@ -4,7 +4,15 @@ import pytest
 
 from cohortlens.plans import jobs
 
-COMBINED = ("stickiness", "calendar_activity", "monthly_overview", "latest_kpis", "dashboard_summary", "insight_metrics")
+COMBINED = (
+    "stickiness",
+    "calendar_activity",
+    "monthly_overview",
+    "latest_kpis",
+    "dashboard_summary",
+    "insight_metrics",
+    "approx_stickiness",
+)
 
 
 def _event_scans(df) -> int:
