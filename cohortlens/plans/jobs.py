@@ -296,7 +296,11 @@ def dashboard_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_users, raw_events = t.raw_users(), t.raw_events()
     root = job_dir(spark, "dashboard_dataset_export", data_dir)
     batch.dashboard_batch_run(raw_users, raw_events, f"{root}/tables").collect()
-    calendar = activity.calendar_activity(t.events())
+    # The calendar comes from the written DAU and MAU tables, not from another pass over the log.
+    written = {name: spark.read.parquet(f"{root}/tables/{name}") for name in batch.DASHBOARD_TABLES}
+    calendar = activity.calendar_from(
+        written["daily_active_users"].select("activity_date", "dau"), written["monthly_active_users"]
+    )
     write_table(calendar, f"{root}/tables/calendar_activity")
     names = (*batch.DASHBOARD_TABLES, "calendar_activity")
     schemas = {name: spark.read.parquet(f"{root}/tables/{name}").schema for name in names}
