@@ -8,7 +8,7 @@ straggler task of unbounded size.
 ``hot_keys`` finds the keys that may hold at least ``min_share`` of the rows
 with Spark's frequent-items sketch (``DataFrame.stat.freqItems``): one pass
 over the key column, each task keeping at most ``1 / min_share`` counters, so
-the list that reaches the driver is bounded by the parameter, never by the
+the list that reaches the Spark driver is bounded by the parameter, never by the
 data. The sketch never misses a key above the share; a false positive only
 salts a key that did not need it.
 

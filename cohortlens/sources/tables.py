@@ -5,7 +5,7 @@ export fails loudly instead of silently changing types. A missing path fails
 when the DataFrame is created, before any job runs or anything is written.
 
 ``read_*`` return the rows as stored. ``load_users`` and ``load_events`` apply
-the input contract every metric relies on:
+the input rules every metric relies on:
 
 * users: one row per ``user_id`` (repeated export rows are identical copies and
   collapse), rows without ``user_id`` or ``signup_date`` dropped, and the
