@@ -51,3 +51,22 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     before = np.cumsum(lengths) - lengths
     return np.arange(total) + np.repeat(np.asarray(starts, np.int64) - before, lengths)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_bucket(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[list]:
+    """Pack the values of each bucket: ``[bucket, bytes of each column]``, with the rows in their order.
+
+    A shuffle then moves a few long binaries and not one row for each value.
+    """
+    if not len(buckets):
+        return
+    order = np.argsort(buckets, kind="stable")
+    buckets, columns = buckets[order], [c[order] for c in columns]
+    starts = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]]))
+    for start, end in zip(starts.tolist(), np.append(starts[1:], len(buckets)).tolist(), strict=True):
+        yield [int(buckets[start]), *(c[start:end].tobytes() for c in columns)]
