@@ -79,6 +79,13 @@ def mix(docs: DataFrame, weight: Column | None = None, seed: int = 7) -> DataFra
     return joined.select("doc_id", "size", "source_size", "target", ((epochs + part) * F.col("size")).cast("long").alias("taken"))
 
 
+def sample_mix(docs: DataFrame, weight: Column | None = None, seed: int = 7) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it is taken; the columns stay the same."""
+    times = mix(docs, weight, seed).where("taken > 0").groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    joined = docs.alias("d").join(times.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
+    return joined.select("d.*", F.explode(F.sequence(F.lit(1), "times")).alias("__copy")).drop("__copy")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a training mix takes from each document."""
     return mix(read_table(spark, sf_dir, "documents"))

@@ -82,10 +82,11 @@ def learn_identifiers(graph: DataFrame, rounds: int = ROUNDS, trust: float = TRU
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the spans of each kind in ``KINDS``, and those of learned identifiers as ``context``.
+    """``doc_id, text_key``, the spans of each kind in ``KINDS``, and those of learned identifiers as ``context``.
 
     ``docs`` has ``doc_id`` and ``text``. Null and empty texts have empty lists, and
-    repeated rows are returned as often as they come. Learned identifiers overlap no exact span.
+    repeated rows are returned as often as they come. ``text_key`` is the XXH64 of the text,
+    to join the spans with their text again. Learned identifiers overlap no exact span.
     """
     found = add_spans(find_exact(docs.select("doc_id", "text")), "text", "candidate", CANDIDATE, lambda m: F.length(m).between(*CANDIDATE_CHARS))
 
@@ -107,7 +108,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.struct("start", "end", F.col("word").alias("match")))).alias("context")
     )
     same = F.col("r.doc_id").eqNullSafe(F.col("n.doc_id")) & (F.col("r.text_key") == F.col("n.text_key"))
-    return rows.alias("r").join(new.alias("n"), same, "left").select("r.doc_id", *KINDS, F.coalesce("context", F.array().cast(new.schema["context"].dataType)).alias("context"))
+    return rows.alias("r").join(new.alias("n"), same, "left").select("r.doc_id", "r.text_key", *KINDS, F.coalesce("context", F.array().cast(new.schema["context"].dataType)).alias("context"))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -127,6 +128,15 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(order, start, step, finish)).otherwise(text)
 
 
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with all personal data in ``text`` replaced by asterisks; the columns stay the same."""
+    found = find_personal_data(docs).dropDuplicates(["doc_id", "text_key"])
+    spans = found.select("doc_id", "text_key", F.concat(*KINDS, "context").alias("spans"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64("d.text") == F.col("s.text_key"))
+    joined = docs.alias("d").join(spans.alias("s"), same)
+    return joined.select(*(masked(F.col("d.text"), F.col("s.spans")).alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns))
+
+
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts, places and a digest of the personal data in every document."""
     found = find_personal_data(read_table(spark, sf_dir, "documents"))

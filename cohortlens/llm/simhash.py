@@ -173,7 +173,7 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
             a, b = links_within(groups, values, nodes, distance)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    source = prints.select("fingerprint", "node")
+    source = prints.where("node IS NOT NULL").select("fingerprint", "node")
     bins = source.mapInArrow(lambda x: keyed(x, None), "bin long, rows long").groupBy("bin").agg(F.sum("rows").alias("rows"))
     mean = (bins.agg(F.sum("rows")).first()[0] or 0) / BINS
     hot = {r.bin: -(-r.rows // BLOCK) for r in bins.where(F.col("rows") > max(BLOCK, 8 * mean)).collect()}
@@ -199,6 +199,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = MAX
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate component, that of its smallest ``doc_id``; the columns stay the same.
+
+    Repeats of a row go too. A row without an id is told from others by its text.
+    """
+    keyed = docs.withColumn("__key", F.coalesce("doc_id", F.xxhash64("text")))
+    found = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"), shingle_words, distance)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct()
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
+
+
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate component of every document, with its fingerprint in hexadecimal."""
     found = near_duplicates(read_table(spark, sf_dir, "documents"))
