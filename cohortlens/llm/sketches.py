@@ -96,7 +96,7 @@ def in_blocks(docs: DataFrame) -> DataFrame:
 
     own = placed.withColumn("to", F.concat(F.array("block"), extra("doc_id")))
     copies = own.select("doc_id", "text", F.posexplode("to").alias("copy", "block"))
-    spread = copies.select("block", (F.col("copy") == 0).alias("own"), "doc_id", "text").repartition(blocks, "block")
+    spread = copies.select("block", (F.col("copy") == 0).alias("own"), "doc_id", "text").repartitionByRange(blocks, "block")
     return spread.sortWithinPartitions("block", F.desc("own"), F.col("doc_id").desc_nulls_last(), "text")
 
 
