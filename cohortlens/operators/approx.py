@@ -55,8 +55,14 @@ def approx_monthly_active_users(
 
 
 def lg_config_k(rsd: float) -> int:
-    """Sketch size for a relative standard deviation: about ``1.04 / sqrt(2 ** k)`` (k from 4 to 21)."""
-    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    """Sketch size for a relative standard deviation: about ``1.04 / sqrt(2 ** k)`` (k from 4 to 21).
+
+    An error that the largest sketch can't reach is refused.
+    """
+    k = math.ceil(2 * math.log2(1.04 / rsd))
+    if k > 21:
+        raise ValueError(f"a relative error of {rsd} needs a larger sketch than there is; ask for {1.04 / 2**10.5:.5f} or more")
+    return max(4, k)
 
 
 def daily_sketches(events: DataFrame, rsd: float = DEFAULT_RSD, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -87,13 +93,16 @@ def approx_stickiness(events: DataFrame, rsd: float = DEFAULT_RSD, vocab: Vocabu
 
 
 def approx_cohort_retention(
-    users: DataFrame, events: DataFrame, rsd: float = DEFAULT_RSD, vocab: Vocabulary = DEFAULT_VOCABULARY
+    users: DataFrame, events: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
-    """Retention cells with exact ``cohort_users`` and estimated active users, unrounded."""
+    """Retention cells with ``cohort_users``, active users and their unrounded quotient.
+
+    Users are already distinct by month here, so a plain count costs less than a sketch and has no error.
+    """
     cells = (
         cohort_activity_from(users, user_months(events, vocab))
         .groupBy("cohort_month", "months_since_signup")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_estimate"))
+        .agg(F.count("*").cast("double").alias("active_users_estimate"))
     )
     return cells.join(F.broadcast(cohort_sizes(users)), "cohort_month").select(
         "cohort_month",

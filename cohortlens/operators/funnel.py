@@ -84,9 +84,15 @@ def funnel_from_stages(stages: DataFrame, by: str = "channel", vocab: Vocabulary
     when nobody signed up.
     """
     flags = [s.flag for s in vocab.stages]
+    grouped = stages.rollup(by).agg(F.grouping(by).cast("int").alias("is_total"), *[F.sum(f).cast("long").alias(f) for f in flags])
+    # Without users the rollup has no total; an empty one keeps its segment.
+    nobody = stages.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias(by), F.lit(1).alias("is_total"), *[F.lit(0).cast("long").alias(f) for f in flags]
+    )
     totals = (
-        stages.rollup(by)
-        .agg(F.grouping(by).alias("is_total"), *[F.sum(f).cast("long").alias(f) for f in flags])
+        grouped.union(nobody)
+        .groupBy(by, "is_total")
+        .agg(*[F.sum(f).alias(f) for f in flags])
         .where((F.col("is_total") == 1) | F.col(by).isNotNull())
         .select(
             F.when(F.col("is_total") == 1, F.lit(vocab.all_users_label)).otherwise(F.col(by)).alias("segment"),

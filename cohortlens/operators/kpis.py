@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT_VOCABULARY, Vocabulary
 from cohortlens.functions.rates import mean_rate, mean_rate_rounded, rate
 from cohortlens.functions.sql_text import ENGAGED_CTE, USERS_CTE, rate_sql, units_sql, with_ctes
+from cohortlens.operators.activity import ACTIVE_DAYS_CTE
 from cohortlens.operators.churn import CHURN_PIECES
 from cohortlens.operators.cohorts import RETENTION_PIECES
 from cohortlens.operators.funnel import EXTREMES_CTE, funnel_pieces, segment_extremes
@@ -223,19 +224,16 @@ def dashboard_measures(summary: DataFrame, retention: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views under their names).
 
-DAU_MAU_CTE = """dau AS (SELECT activity_date, count(DISTINCT user_id) AS dau FROM engaged GROUP BY 1),
-mau AS (SELECT activity_month, count(DISTINCT user_id) AS mau FROM engaged GROUP BY 1)"""
-
-LATEST_CTE = f"""latest AS (
-  SELECT (SELECT max(activity_date) FROM dau) AS latest_date,
-         (SELECT CAST(arg_max(dau, activity_date) AS BIGINT) FROM dau) AS latest_dau,
-         (SELECT max(activity_month) FROM mau) AS latest_month,
-         (SELECT CAST(arg_max(mau, activity_month) AS BIGINT) FROM mau) AS latest_mau,
+LATEST_CTE = """latest AS (
+  SELECT max(activity_date) AS latest_date, CAST(arg_max(users, activity_date) AS BIGINT) AS latest_dau,
+         max(activity_month) AS latest_month,
+         (SELECT arg_max(active_users, activity_month) FROM churn) AS latest_mau,
          (SELECT arg_max(churn_rate, activity_month) FROM churn) AS latest_month_churn_rate
+  FROM active_days
 )"""
 
 LATEST_KPIS_SQL = f"""
-{with_ctes(*CHURN_PIECES, DAU_MAU_CTE, LATEST_CTE)}
+{with_ctes(*CHURN_PIECES, ACTIVE_DAYS_CTE, LATEST_CTE)}
 SELECT latest_date, latest_dau, latest_month, latest_mau,
        {rate_sql('latest_dau', 'latest_mau')} AS latest_dau_mau_stickiness, latest_month_churn_rate
 FROM latest
@@ -290,7 +288,7 @@ _SUMMARY_PIECES = (
     ENGAGED_CTE,
     USERS_CTE,
     *CHURN_PIECES,
-    DAU_MAU_CTE,
+    ACTIVE_DAYS_CTE,
     LATEST_CTE,
     *RETENTION_PIECES,
     *funnel_pieces("channel"),

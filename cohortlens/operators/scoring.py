@@ -62,7 +62,11 @@ def churned_between(raw_events: DataFrame, after: dt.date, until: dt.date, vocab
 def features_at(
     users: DataFrame, raw_events: DataFrame, cutoff: dt.date, vocab: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
-    """Feature rows as of ``cutoff`` for users signed up by then without a churn event by then."""
+    """Feature rows as of ``cutoff`` for users signed up by then without a churn event by then.
+
+    Features use rows that had arrived by then; a churn event counts by when it happened,
+    even if it arrived later.
+    """
     rows = known_by(raw_events, cutoff)
     c = F.lit(cutoff)
     days = (
@@ -81,13 +85,13 @@ def features_at(
         F.sum(F.when(recent(90), F.col("n")).otherwise(0)).alias("events_90"),
         F.count("*").alias("active_days_total"),
     )
-    t = F.col("event_type")
+    t, arrived = F.col("event_type"), F.coalesce(wall_date("received_at") <= c, F.lit(False))
     lifecycle = (
-        rows.where(t.isin(vocab.onboarding, vocab.key_action, vocab.churn))
+        raw_events.where(t.isin(vocab.onboarding, vocab.key_action, vocab.churn) & (wall_date("event_time") <= c))
         .groupBy("user_id")
         .agg(
-            F.max((t == vocab.onboarding).cast("int")).alias("onboarded"),
-            F.max((t == vocab.key_action).cast("int")).alias("key_action"),
+            F.max(((t == vocab.onboarding) & arrived).cast("int")).alias("onboarded"),
+            F.max(((t == vocab.key_action) & arrived).cast("int")).alias("key_action"),
             F.max((t == vocab.churn).cast("int")).alias("has_churned"),
         )
     )
@@ -115,10 +119,10 @@ def churn_risk_scores(
     """Fit at ``fit_at`` on the churn of the following quarter, score every eligible user at ``apply_at``.
 
     Returns ``user_id, churn_probability`` for each user signed up by
-    ``apply_at`` without a churn event known by then.
+    ``apply_at`` without a churn event by then.
     """
     train = features_at(users, raw_events, fit_at, vocab)
-    churned = churned_between(known_by(raw_events, apply_at), fit_at, apply_at, vocab).withColumn("label", F.lit(1.0))
+    churned = churned_between(raw_events, fit_at, apply_at, vocab).withColumn("label", F.lit(1.0))
     train = train.join(churned, "user_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
     pipeline = Pipeline(
         stages=[

@@ -1,25 +1,27 @@
 """Incremental merges: keep a table current as the log grows, one arrival day at a time.
 
 Rows arrive in batches, one per calendar date of ``received_at``. A merge run
-takes every batch that arrived after the last committed one (up to an
-optional ``through`` date) and upserts the keys those rows touch. Untouched
+takes every finished batch that arrived after the last committed one and upserts
+the keys those rows touch. A date is finished when the caller says so with ``through``, or
+else when rows of a later date have arrived; rows still to come on the latest date are
+left to a later run. Untouched
 keys keep their rows. Processing several pending batches in one run gives the
 same table as processing them one by one.
 
 A run reads the pending rows plus, from earlier arrivals, only the rows of
 the event days the pending rows touch. Those days are bounded by the calendar
 (a few weeks when rows arrive up to 20 days late), so the run collects them
-and filters the log by them and by their ``event_time`` range, which Parquet
-statistics and a month-partitioned layout can skip on. Nothing rescans the
-whole history:
+and filters the log by one ``event_time`` range for each run of adjacent days, which
+Parquet statistics can skip on. A row that a bad clock stamped decades ago adds a range
+of one day and doesn't stretch the others. Nothing rescans the whole history:
 
 * DAU: each touched day is recounted over its rows received so far;
 * per-user activity state: first and last active day and the row count
   combine with the old state directly; active days grow by the pending
   user-days that no earlier arrival already had.
 
-Each run writes the merged table as a new version folder and then appends
-the batches it covered to a commit log. A run that stops before its commit
+Each run writes the merged table as a new version folder and then appends one
+row in one file to a commit log, with the last batch it covers. A run that stops before its commit
 leaves an orphan version that no reader uses; the next run starts again from
 the last committed batch, so no batch is counted twice.
 """
@@ -104,10 +106,12 @@ class VersionedTable:
         )
         return version
 
-    def commit(self, batch_dates: DataFrame, version: str) -> None:
-        batch_dates.select(
-            F.col("batch_date"), F.lit(version).alias("version"), F.current_timestamp().alias("committed_at")
-        ).write.mode("append").parquet(self._commits_path)
+    def commit(self, through: dt.date, version: str) -> None:
+        """Make ``version`` the current one; a single file, so a stopped run commits all of it or nothing."""
+        row = self.spark.range(1).select(
+            F.lit(through).alias("batch_date"), F.lit(version).alias("version"), F.current_timestamp().alias("committed_at")
+        )
+        row.coalesce(1).write.mode("append").parquet(self._commits_path)
 
 
 def _engaged_arrivals(raw_events: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -131,11 +135,14 @@ def _pending(arrivals: DataFrame, last: dt.date | None, through: dt.date | None)
 
 
 def _on_days(arrivals: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Rows whose event day is one of ``days``; the time range lets the scan skip other files."""
-    lo = dt.datetime.combine(min(days), dt.time())
-    hi = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
-    in_range = (F.col("event_time") >= _ntz(lo)) & (F.col("event_time") < _ntz(hi))
-    return arrivals.where(in_range & F.col("activity_date").isin(*days))
+    """Rows whose event day is one of the sorted ``days``; the time ranges let the scan skip other files."""
+    in_range, first = F.lit(False), days[0]
+    for day, after in zip(days, [*days[1:], None], strict=True):
+        if after is None or (after - day).days > 1:
+            lo, hi = dt.datetime.combine(first, dt.time()), dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+            in_range = in_range | ((F.col("event_time") >= _ntz(lo)) & (F.col("event_time") < _ntz(hi)))
+            first = after
+    return arrivals.where(in_range)
 
 
 def _ntz(t: dt.datetime) -> F.Column:
@@ -145,19 +152,23 @@ def _ntz(t: dt.datetime) -> F.Column:
 def _merge_run(table: VersionedTable, arrivals: DataFrame, through: dt.date | None, key: str, merge) -> DataFrame:
     """One run: find pending batches and touched days, write ``merge(...)`` as a new version, commit."""
     last, _ = table.last_commit()
+    if through is None:
+        latest = arrivals.agg(F.max("batch_date")).first()[0]
+        if latest is None:
+            return table.current()
+        through = latest - dt.timedelta(days=1)
     pending = _pending(arrivals, last, through)
-    batch_dates = pending.select("batch_date").distinct()
-    stats = batch_dates.agg(F.count("*").alias("n"), F.max("batch_date").alias("hi")).first()
-    if stats["n"] == 0:
+    newest = pending.agg(F.max("batch_date")).first()[0]
+    if newest is None:
         return table.current()
     days = sorted(r[0] for r in pending.select("activity_date").distinct().collect())
-    history = _on_days(arrivals, days).where(F.col("batch_date") <= F.lit(stats["hi"]))
+    history = _on_days(arrivals, days).where(F.col("batch_date") <= F.lit(newest))
     prior = history.where(F.col("batch_date") <= F.lit(last)) if last is not None else history.limit(0)
     old = table.current()
     fresh = merge(history, prior, pending, old)
     merged = old.join(fresh.select(key), key, "left_anti").unionByName(fresh)
     version = table.write_version(merged)
-    table.commit(batch_dates, version)
+    table.commit(newest, version)
     return table.current()
 
 

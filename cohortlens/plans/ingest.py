@@ -5,9 +5,8 @@ jobs prune whole months. Rows are range-partitioned on
 ``(activity_month, event_time)`` before the write: each task covers a narrow,
 contiguous slice of one month, so a month gets a few large files instead of
 one small file per task, and a month holding a third of all rows is still
-split over many tasks. Partitions are replaced whole (dynamic partition
-overwrite): Spark stages each partition and moves it into place at commit, so
-a stopped run leaves no partial partition and a rerun leaves none doubled.
+split over many tasks. A rerun replaces the whole table, so it leaves no partition
+doubled and none of a month that the input no longer has.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ def write_by_month(rows: DataFrame, out_path: str, replace: str = "dynamic") ->
 
 def ingest_partitioned(raw_events: DataFrame, out_path: str) -> None:
     """Write every event row once, repeats included, into the partition of its activity month."""
-    write_by_month(raw_events.withColumn("activity_month", month_start("event_time")), out_path)
+    write_by_month(raw_events.withColumn("activity_month", month_start("event_time")), out_path, replace="static")
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import activity, approx, churn, cohorts, funnel, kpis, lifecycle, quality, scoring
+from cohortlens.operators import activity, approx, churn, cohorts, funnel, growth, kpis, lifecycle, quality, scoring
 from cohortlens.operators.digest import ActivityDigest, activity_digest
 from cohortlens.plans import batch, incremental, ingest
 from cohortlens.plans.workspace import fresh_dir, job_dir
@@ -282,6 +282,25 @@ def user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.user_lifecycle(t.users(), t.events())
 
 
+def churn_summary_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return growth.churn_summary_by_channel(t.users(), t.events())
+
+
+def cohort_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return growth.cohort_active_days(t.users(), t.events())
+
+
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.growth_accounting(_t(spark, data_dir).events())
+
+
+def activation_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return growth.activation_speed(t.users(), t.events())
+
+
 # Batch run, export and incremental merges
 
 

@@ -25,7 +25,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def dataset_tag(data_dir: str) -> str:
     """A stable, readable folder name for a dataset path."""
-    path = os.path.abspath(data_dir)
+    # A URI names the same place from every working directory; a plain path doesn't.
+    path = data_dir.rstrip("/") if ":" in data_dir.split("/")[0] else os.path.abspath(data_dir)
     digest = hashlib.sha1(path.encode()).hexdigest()[:10]
     return f"{os.path.basename(path) or 'data'}-{digest}"
 

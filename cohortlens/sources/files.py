@@ -1,9 +1,9 @@
 """File sinks: overwrite-mode table writes and the CSV layout used for BI import.
 
 CSV output has a header row with the column names in order, no index column,
-null as an empty field, dates as ``yyyy-MM-dd`` and doubles as plain decimals
-(never ``1.0E-4``). A double is written through its shortest decimal form,
-so reading it back gives the same value.
+null as an empty field, empty text as ``""``, dates as ``yyyy-MM-dd`` and doubles as
+plain decimals (never ``1.0E-4``). Spaces, quotes and line breaks in texts stay. A double is
+written in its shortest decimal form, so reading it back gives the same value.
 """
 
 from __future__ import annotations
@@ -16,10 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+CSV_OPTIONS = {
+    "header": True,
+    "dateFormat": "yyyy-MM-dd",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+#: What the reader takes an empty field for. It differs from "", so that quoted empty text isn't null.
+NULL_MARK = "\0null"
+
+
 def plain_decimal(c: Column) -> Column:
-    """Text of a double without exponent: ``0.0313``, ``1``, ``-0.5``; exact for rates."""
-    fixed = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
-    return F.when(F.abs(c) < F.lit(1e19), fixed).otherwise(c.cast("string"))
+    """Text of a double without exponent: ``0.0313``, ``1``, ``-0.5``; every digit of its shortest form is kept."""
+    text = F.regexp_replace(c.cast("string"), r"\.0(?=E|$)", "")
+    sign, exponent = F.when(text.startswith("-"), "-").otherwise(""), F.regexp_extract(text, r"E(-?\d+)$", 1)
+    digits, shift = F.regexp_replace(text, r"E.*$|[-.]", ""), F.when(exponent != "", exponent).otherwise("0").cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    whole = F.rpad(digits, F.greatest(shift + 1, F.length(digits)), "0")
+    rest = F.substring(whole, shift + 2, F.length(whole))
+    large = F.concat(sign, F.substring(whole, F.lit(1), shift + 1), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.when(exponent == "", text).when(shift < 0, small).otherwise(large)
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -38,9 +55,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        csv_ready(df).write.mode("overwrite").option("header", True).option("nullValue", "").option(
-            "dateFormat", "yyyy-MM-dd"
-        ).csv(path)
+        csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
         return
     writer.format(fmt).save(path)
 
@@ -49,9 +64,7 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
     """Read a table written by :func:`write_table` with its declared schema."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd").option(
-            "mode", "FAILFAST"
-        ).csv(path)
+        return reader.options(**CSV_OPTIONS, nullValue=NULL_MARK, emptyValue="", multiLine=True, mode="FAILFAST").csv(path)
     return reader.format(fmt).load(path)
 
 
