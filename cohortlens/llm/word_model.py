@@ -11,13 +11,45 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import by_bucket, materialize, shuffle_partitions, spans_of
+from cohortlens.llm.corpus import materialize, spans_of
 from cohortlens.llm.shingles import words_of
 
 CHUNK_CHARS = 4_000_000
 SMOOTHING = 0.1
+#: Words with at least this share of all tokens are broadcast, so there are at most a million.
+COMMON_SHARE = 1e-6
 #: The hash of the token that ends each document; no word has it as its text.
-END = np.uint64(xxhash.xxh64_intdigest(b" end", 42))
+END = np.int64(np.uint64(xxhash.xxh64_intdigest(b" end", 42)).view(np.int64))
+
+
+def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct tokens, and the index of its hash and of its text for each token."""
+    found = [words_of(t) for t in texts]
+    seen = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(found)))}
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in seen), np.uint64, len(seen)).view(np.int64)
+    used = np.fromiter(map(seen.__getitem__, chain.from_iterable(found)), np.int64)
+    docs = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    ends = np.full(len(found), len(hashes))
+    return np.append(hashes, END), np.concatenate([used, ends]), np.concatenate([docs, np.arange(len(found))])
+
+
+def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose ``text`` columns are of a limited size."""
+    for start, end in spans_of(pa.compute.binary_length(batch.column("text")).fill_null(0).to_pylist(), CHUNK_CHARS):
+        yield batch.slice(start, end - start)
+
+
+def count_words(rows: DataFrame) -> DataFrame:
+    """``word, times, learned`` from rows ``text, train``: the hash of each token, how often all rows have it, and the training rows."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chain.from_iterable(map(chunks, batches)):
+            hashes, used, docs = tokens_of(part.column("text").to_pylist())
+            train = part.column("train").to_numpy(zero_copy_only=False)
+            times, learned = np.bincount(used, minlength=len(hashes)), np.bincount(used[train[docs]], minlength=len(hashes))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(times), pa.array(learned)], ["word", "times", "learned"])
+
+    return rows.mapInArrow(counted, "word long, times long, learned long").groupBy("word").agg(F.sum("times").alias("times"), F.sum("learned").alias("learned"))
 
 
 def word_scores(rows: DataFrame, training: Column) -> DataFrame:
@@ -25,50 +57,40 @@ def word_scores(rows: DataFrame, training: Column) -> DataFrame:
 
     Returns ``key, n_tokens, n_known, train_tokens, base_score`` once for each ``key``; rows of one key
     must be repeats of one row, and all of them count in training. A document's tokens
-    are its words and one end. Each distinct word of a document is sent once, by its hash,
-    to where the word is counted; the logarithms are summed there before they come back.
+    are its words and one end. Common words are looked up in a broadcast table of bounded
+    size. The others are joined with their counts; as none of them is common, no key of that join is hot.
     """
-    buckets = shuffle_partitions(rows)
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, train = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-            texts = batch.column(1)
-            for start, end in spans_of(pa.compute.binary_length(texts).fill_null(0).to_pylist(), CHUNK_CHARS):
-                found = [words_of(t) for t in texts[start:end].to_pylist()]
-                seen = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(found)))}
-                hashes = np.append(np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in seen), np.uint64, len(seen)), END)
-                used = np.fromiter(map(seen.__getitem__, chain.from_iterable(found)), np.int64)
-                docs = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                pairs, counts = np.unique(np.concatenate([docs * len(hashes) + used, np.arange(1, len(found) + 1) * len(hashes) - 1]), return_counts=True)
-                docs, used = start + pairs // len(hashes), hashes[pairs % len(hashes)]
-                packed = list(by_bucket((used % np.uint64(buckets)).astype(np.int64), [used, keys[docs], counts.astype(np.uint32), train[docs]]))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packed, strict=True)], ["bucket", "words", "keys", "counts", "train"])
+    counts = materialize(count_words(rows.select("text", training.alias("train"))), "word-counts")
+    times, total, distinct = (x or 0 for x in counts.agg(F.sum("times"), F.sum("learned"), F.count_if(F.col("learned") > 0)).first())
+    common = counts.where(F.col("times") >= COMMON_SHARE * times).orderBy("word").toArrow()
+    learned = common["learned"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast((common["word"].to_numpy(), learned > 0, np.log10(learned + SMOOTHING)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = (np.uint64, np.int64, np.uint32, np.bool_)
-        parts = [[np.frombuffer(b"".join(b.column(i + 1).to_pylist()), kind) for i, kind in enumerate(kinds)] for b in batches if b.num_rows]
-        if not parts:
-            return
-        used, keys, counts, train = (np.concatenate(x) for x in zip(*parts, strict=True))
-        distinct, word = np.unique(used, return_inverse=True)
-        learned = np.bincount(word, counts * train, len(distinct))
-        docs, doc = np.unique(keys, return_inverse=True)
-        tokens = np.bincount(doc, counts)
-        known = np.bincount(doc, counts * (learned[word] > 0))
-        logs = np.bincount(doc, counts * np.log10(learned[word] + SMOOTHING))
-        repeats = np.bincount(doc, counts * (used == END))
-        totals = [np.zeros(len(docs)) for _ in range(2)]
-        totals[0][0], totals[1][0] = learned.sum(), (learned > 0).sum()
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (docs, tokens, known, logs, repeats, *totals)], ["key", "tokens", "known", "logs", "repeats", "total", "distinct"])
-
-    packed = rows.select("key", "text", training).mapInArrow(words, "bucket long, words binary, keys binary, counts binary, train binary")
-    parts = packed.repartition(buckets, "bucket").mapInArrow(scored, "key long, tokens double, known double, logs double, repeats double, total double, distinct double")
-    sums = materialize(parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in parts.columns[1:])), "word-scores")
-    total, distinct = sums.agg(F.sum("total"), F.sum("distinct")).first()
+        words, known, logs = shared.value
+        for part in chain.from_iterable(map(chunks, batches)):
+            hashes, used, docs = tokens_of(part.column("text").to_pylist())
+            at = np.searchsorted(words, hashes).clip(max=max(len(words) - 1, 0))
+            is_common = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
+            here = is_common[used]
+            rare, of = hashes[used[~here]], docs[~here]
+            order = np.argsort(of, kind="stable")
+            ends = np.searchsorted(of[order], np.arange(part.num_rows + 1))
+            sums = [np.bincount(docs[here], x[at[used[here]]], part.num_rows) for x in (known, logs)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), pa.array(np.bincount(docs, minlength=part.num_rows)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare[order]))],
+                ["key", "tokens", "known", "logs", "rare"],
+            )
+
+    found = materialize(rows.select("key", "text").mapInArrow(scored, "key long, tokens long, known long, logs double, rare array<long>"), "document-words")
+    rare = found.select("key", F.explode("rare").alias("word")).join(counts, "word")
+    parts = found.select("key", "tokens", "known", "logs", F.lit(1).alias("repeats")).union(
+        rare.select("key", F.lit(0), (F.col("learned") > 0).cast("long"), F.log10(F.col("learned") + SMOOTHING), F.lit(0))
+    )
+    sums = parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in parts.columns[1:]))
     each = lambda c: F.col(c) / F.col("repeats")
     return sums.select(
-        "key", F.round(each("tokens")).cast("long").alias("n_tokens"), F.round(each("known")).cast("long").alias("n_known"),
-        F.lit(int(total or 0)).cast("long").alias("train_tokens"),
-        (each("logs") - each("tokens") * F.log10(F.lit((total or 0) + SMOOTHING * ((distinct or 0) + 1)))).alias("base_score"),
+        "key", each("tokens").cast("long").alias("n_tokens"), each("known").cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (each("logs") - each("tokens") * F.log10(F.lit(total + SMOOTHING * (distinct + 1)))).alias("base_score"),
     )
