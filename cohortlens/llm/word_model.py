@@ -78,7 +78,7 @@ def word_scores(rows: DataFrame, training: Column) -> DataFrame:
             ends = np.searchsorted(of[order], np.arange(part.num_rows + 1))
             sums = [np.bincount(docs[here], x[at[used[here]]], part.num_rows) for x in (known, logs)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(np.bincount(docs, minlength=part.num_rows)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare[order]))],
+                [part.column("key"), pa.array(np.bincount(docs, minlength=part.num_rows)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(float)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare[order]))],
                 ["key", "tokens", "known", "logs", "rare"],
             )
 
