@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import ranges, read_table, spans_of
+from cohortlens.llm.corpus import byte_sizes, ranges, read_table, spans_of
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SHORT = 64
@@ -277,7 +277,7 @@ def encoder(spark: SparkSession, vocabulary: Vocabulary):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             done = []
-            for start, end in spans_of(pa.compute.binary_length(batch).fill_null(0).to_pylist(), CHUNK_CHARS):
+            for start, end in spans_of(byte_sizes(batch), CHUNK_CHARS):
                 tokens, counts = shared.value.encode([t or "" for t in batch[start:end].to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 done.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens, pa.int32())))

@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans.workspace import shared_root
@@ -28,6 +30,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def byte_sizes(texts: pa.Array) -> list[int]:
+    """The length of each text in bytes; nulls have none."""
+    return pc.binary_length(texts).fill_null(0).to_pylist()
+
+
 def spans_of(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
     """Split consecutive items into runs ``(start, end)`` of about ``limit`` total size.
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import materialize, read_table, spans_of
+from cohortlens.llm.corpus import byte_sizes, materialize, read_table, spans_of
 from cohortlens.llm.word_model import word_scores
 
 #: Bytes of a gram: a context of five and the byte that follows.
@@ -107,7 +107,7 @@ def fit(texts: DataFrame) -> ContextTrie:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             column = batch.column(0)
-            for start, end in spans_of(pa.compute.binary_length(column).fill_null(0).to_pylist(), CHUNK_BYTES):
+            for start, end in spans_of(byte_sizes(column), CHUNK_BYTES):
                 new, times = np.unique(grams(column[start:end].to_pylist())[0], return_counts=True)
                 both, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
                 keys, counts = both, np.bincount(at, np.concatenate([counts, times]), len(both)).astype(np.int64)
@@ -131,7 +131,7 @@ def score_column(spark: SparkSession, text: Column, trie: ContextTrie) -> Column
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            runs = spans_of(pa.compute.binary_length(batch).fill_null(0).to_pylist(), CHUNK_BYTES)
+            runs = spans_of(byte_sizes(batch), CHUNK_BYTES)
             found = [shared.value.scores(batch[a:b].to_pylist()) for a, b in runs]
             yield pa.array(np.concatenate(found) if found else [], pa.float64())
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import materialize, spans_of
+from cohortlens.llm.corpus import byte_sizes, materialize, spans_of
 from cohortlens.llm.shingles import words_of
 
 CHUNK_CHARS = 4_000_000
@@ -35,7 +35,7 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose ``text`` columns are of a limited size."""
-    for start, end in spans_of(pa.compute.binary_length(batch.column("text")).fill_null(0).to_pylist(), CHUNK_CHARS):
+    for start, end in spans_of(byte_sizes(batch.column("text")), CHUNK_CHARS):
         yield batch.slice(start, end - start)
 
 
