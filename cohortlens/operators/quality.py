@@ -4,10 +4,8 @@ Event validation works on groups of identical rows rather than on rows: the
 log is grouped by all five columns once (nulls compare equal, so copies of a
 row with a null field still collapse), which removes the duplicate check's
 window and gives every check one row per distinct event. The unknown-user
-check is the only lookup; it is a salted join (see
-:mod:`cohortlens.functions.skew`), so the hot integration account does not
-land in one task. Its hot keys are found on the raw log's ``user_id`` column,
-one cheap pass, rather than on the grouped rows.
+check looks up distinct ids only. The few that no user has are joined back with
+the events, so Spark can broadcast them and leave the log where it is.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_VOCABULARY, Vocabulary
 from cohortlens.functions.dates import month_start
-from cohortlens.functions.skew import hot_keys, salted_join
 from cohortlens.functions.sql_text import USERS_CTE, month_sql, quoted, with_ctes
 
 EVENT_COLUMNS = ("user_id", "event_time", "event_type", "feature", "received_at")
@@ -50,14 +47,21 @@ def deduplicated_events(raw_events: DataFrame) -> DataFrame:
     return raw_events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
-def _first_reason(vocab: Vocabulary) -> F.Column:
+def with_reasons(groups: DataFrame, rows: DataFrame, users: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Add the first failing check of each event as ``reason``, null when it passes all.
+
+    ``groups`` are the distinct events of ``rows``; ``users`` has one row per known ``user_id``.
+    """
+    unknown = rows.select("user_id").distinct().join(users.select("user_id"), "user_id", "left_anti")
+    marked = groups.join(unknown.withColumn("_unknown_user", F.lit(True)), "user_id", "left")
     t = F.col("event_time")
-    return (
+    reason = (
         F.when(t.isNull(), F.lit("null_event_time"))
         .when(t == F.lit(EPOCH.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"), F.lit("epoch_event_time"))
         .when(~F.col("event_type").isin(*vocab.known_types) | F.col("event_type").isNull(), F.lit("unknown_event_type"))
-        .when(F.col("_known_user").isNull(), F.lit("unknown_user"))
+        .when(F.col("user_id").isNull() | F.col("_unknown_user"), F.lit("unknown_user"))
     )
+    return marked.withColumn("reason", reason).drop("_unknown_user")
 
 
 @dataclass(frozen=True)
@@ -106,10 +110,7 @@ class EventValidation:
 
 def event_validation(raw_events: DataFrame, users: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> EventValidation:
     """Classify every event row: the first failing check, ``duplicate`` for extra copies, else valid."""
-    known = users.select("user_id", F.lit(True).alias("_known_user"))
-    hot = hot_keys(raw_events, "user_id")
-    groups = salted_join(deduplicated_events(raw_events), known, "user_id", "left", hot=hot)
-    return EventValidation(groups.withColumn("reason", _first_reason(vocab)).drop("_known_user"))
+    return EventValidation(with_reasons(deduplicated_events(raw_events), raw_events, users, vocab))
 
 
 @dataclass(frozen=True)
