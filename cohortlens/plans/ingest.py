@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.functions.dates import month_start
+from cohortlens.functions.dates import month_start, wall_date
 from cohortlens.operators.quality import EventValidation, UserValidation
 from cohortlens.sources.files import read_back, run_concurrently, write_table
-from cohortlens.sources.tables import EVENTS_SCHEMA
+from cohortlens.sources.tables import EVENTS_SCHEMA, EVENTS_TABLE, USERS_TABLE, Tables, table_path
 
 PARTITIONED_EVENTS_SCHEMA = T.StructType(EVENTS_SCHEMA.fields + [T.StructField("activity_month", T.DateType())])
 
@@ -55,6 +55,23 @@ def partition_summary(partitioned: DataFrame) -> DataFrame:
     )
 
 
+def import_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Land the CSV exports below ``source`` as typed tables below ``target``, and return the events.
+
+    Rows land as they are, repeats included; the returned events also have their
+    ``event_date`` and ``activity_month``. A missing export fails before anything is
+    written, and so does the write of a table with a date or time that can't be read.
+    """
+    exports = Tables(spark, source, "csv")
+    tables = {USERS_TABLE: exports.raw_users(), EVENTS_TABLE: exports.raw_events()}
+    for name, rows in tables.items():
+        if not rows.inputFiles():
+            raise FileNotFoundError(f"{source} has no CSV file of {name}")
+    for name, rows in tables.items():
+        write_table(rows, table_path(target, name))
+    return Tables(spark, target).raw_events().withColumns({"event_date": wall_date("event_time"), "activity_month": month_start("event_time")})
+
+
 def write_event_validation(result: EventValidation, out_dir: str) -> DataFrame:
     """Materialize the classified groups once, then write the clean and quarantine tables concurrently.
 

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import activity, approx, churn, cohorts, funnel, growth, kpis, lifecycle, quality, scoring
+from cohortlens.operators import activity, approx, backfill, churn, cohorts, funnel, growth, kpis, lifecycle, quality, scoring
 from cohortlens.operators.digest import ActivityDigest, activity_digest
 from cohortlens.plans import batch, incremental, ingest
 from cohortlens.plans.workspace import fresh_dir, job_dir
@@ -301,9 +301,24 @@ def activation_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.activation_speed(t.users(), t.events())
 
 
+def retention_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return growth.retention_drivers(t.users(), t.events())
+
+
 # Batch run, export and incremental merges
 
 
+def kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard's KPIs as of each month end, replacing the earlier history."""
+    t, root = _t(spark, data_dir), job_dir(spark, "kpi_backfill", data_dir)
+    facts = backfill.arrivals(t.raw_events())
+    write_table(facts, f"{root}/arrivals")
+    history = backfill.kpi_history(t.users(), read_back(spark, f"{root}/arrivals", facts.schema), backfill.arrival_months(t.raw_events()))
+    write_table(history, f"{root}/kpi_history")
+    return read_back(spark, f"{root}/kpi_history", history.schema)
+
+
 def dashboard_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     raw_users, raw_events = t.raw_users(), t.raw_events()

@@ -23,6 +23,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+#: Zone-less times are written to the microsecond.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 #: What the reader takes an empty field for. It differs from "", so that quoted empty text isn't null.
 NULL_MARK = "\0null"
 
@@ -55,13 +57,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
+        csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS, timestampNTZFormat=TIME_FORMAT, nullValue="", emptyValue='""').csv(path)
         return
     writer.format(fmt).save(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_table` with its declared schema."""
+    """Read a table in the layout of :func:`write_table` with its declared schema.
+
+    CSV texts may hold line breaks, so a CSV file is read by one task: large exports
+    should come in many files. A value that its type can't hold fails the query.
+    """
     reader = spark.read.schema(schema)
     if fmt == "csv":
         return reader.options(**CSV_OPTIONS, nullValue=NULL_MARK, emptyValue="", multiLine=True, mode="FAILFAST").csv(path)

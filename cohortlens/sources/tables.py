@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.dates import month_start, wall_date
+from cohortlens.sources.files import read_back
 
 USERS_SCHEMA = T.StructType(
     [
@@ -68,10 +69,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table with its declared schema. CSV input must have a header row."""
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
-    return reader.format(fmt).load(path)
+    return read_back(spark, path, schema, fmt)
 
 
 def read_users(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -5,16 +5,17 @@ signing up. January has a churn event but no activity. One event is sent twice.
 """
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rates import rate
-from cohortlens.operators import activity, approx, churn, cohorts, funnel, growth, kpis, scoring
-from cohortlens.plans import incremental, ingest
+from cohortlens.operators import activity, approx, backfill, churn, cohorts, funnel, growth, kpis, scoring
+from cohortlens.plans import incremental, ingest, jobs, sql_views
 from cohortlens.plans.workspace import dataset_tag
 from cohortlens.sources.files import read_back, write_table
-from cohortlens.sources.tables import EVENTS_SCHEMA, USERS_SCHEMA, load_events, load_users
+from cohortlens.sources.tables import EVENTS_SCHEMA, USERS_SCHEMA, Tables, load_events, load_users
 
 USERS = [
     (1, "2023-11-15", "Email", "Free", "India"),
@@ -216,3 +217,83 @@ def test_an_error_below_the_largest_sketch_is_refused():
     assert approx.lg_config_k(0.01) == 14
     with pytest.raises(ValueError):
         approx.lg_config_k(0.0001)
+
+
+def test_retention_drivers(spark, users, events):
+    """Only the November cohort has a user who came back in the next month."""
+    found = {(r.segment, r.action): tuple(r)[2:] for r in growth.retention_drivers(users, events).collect()}
+    assert len(found) == 30
+    assert found["All Users", "session_start"] == (1, 1, 1.0, 1, 1, 1.0, 0.0)
+    assert found["All Users", "feature_used"] == (0, 0, None, 2, 2, 1.0, None)
+    assert found["Email", "first_key_action"] == (1, 1, 1.0, 0, 0, None, None)
+    found = growth.retention_drivers(users.limit(0), events).collect()
+    assert len(found) == 10 and {tuple(r)[2:] for r in found} == {(0, 0, None, 0, 0, None, None)}
+
+
+def test_retention_drivers_row_by_row(spark, sf0001):
+    t = Tables(spark, sf0001)
+    users = {r.user_id: r for r in t.users().collect()}
+    months, early = {}, {}
+    for e in t.events().where("event_date IS NOT NULL").collect():
+        if (user := users.get(e.user_id)) is None:
+            continue
+        m = user.signup_month
+        following = dt.date(m.year + m.month // 12, m.month % 12 + 1, 1)
+        engaged = e.event_type in ("session_start", "feature_used", "report_viewed", "project_updated")
+        if engaged and e.activity_month == following:
+            months.setdefault(m, set()).add(e.user_id)
+        if e.event_date < following:
+            early.setdefault(e.user_id, set()).update({e.event_type} | ({e.feature} if engaged else set()))
+    for r in growth.retention_drivers(t.users(), t.events()).collect():
+        group = [u for u in users.values() if u.signup_month in months and r.segment in ("All Users", u.channel)]
+        took = [u for u in group if r.action in early.get(u.user_id, ())]
+        stayed = lambda some: sum(u.user_id in months[u.signup_month] for u in some)
+        assert (r.took_users, r.took_retained, r.other_users, r.other_retained) == (len(took), stayed(took), len(group) - len(took), stayed(group) - stayed(took))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_kpi_history_equals_summaries_of_what_was_known(spark, data_root, scratch, folder):
+    source = f"{data_root}/{folder}"
+    found = {r.as_of_month: tuple(r)[1:] for r in jobs.kpi_backfill(spark, source).collect()}
+    t = Tables(spark, source)
+    assert sorted(found) == backfill.arrival_months(t.raw_events())
+    for month in (min(found), sorted(found)[len(found) // 2], max(found)):
+        end = dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
+        known = f"{scratch}/{month}"
+        write_table(t.raw_users().where(F.col("signup_date") < F.lit(end)), f"{known}/app_users.parquet")
+        write_table(t.raw_events().where(F.col("received_at") < F.lit(end).cast("timestamp_ntz")), f"{known}/app_events.parquet")
+        assert found[month] == tuple(jobs.dashboard_summary(spark, known).first())
+
+
+def test_monthly_report_leaves_the_callers_views(spark, users, raw, scratch):
+    write_table(users, f"{scratch}/app_users.parquet")
+    write_table(raw, f"{scratch}/app_events.parquet")
+    spark.range(3).createOrReplaceTempView("users")
+    try:
+        found = [tuple(r) for r in sql_views.monthly_report(spark, scratch).orderBy("activity_month").collect()]
+        assert spark.table("users").count() == 3
+    finally:
+        spark.catalog.dropTempView("users")
+    assert found == [
+        (day("2023-11-01"), 2, 2, 1.0, 1, day("2023-11-20"), 0.5, 0, None, 2, 1.0),
+        (day("2023-12-01"), 3, 2, 1.5, 2, day("2023-12-01"), 0.5, 0, 0.0, 2, None),
+        (day("2024-02-01"), 2, 1, 2.0, 2, day("2024-02-10"), 1.0, 1, 0.3333, 1, None),
+    ]
+
+
+def test_csv_import(spark, scratch):
+    # Deliberately awkward texts, made up for the test.
+    texts = [" two words ", "", None, 'a "quoted", text', "line\nbreak", "return\rhere", "both\r\nends", "NA", "back\\slash", "Ünï", "#no comment"]
+    events = spark.createDataFrame([(i, time("2024-01-31 23:59:59.123456"), "churned", x, time("2024-02-01")) for i, x in enumerate(texts)], EVENTS_SCHEMA)
+    users = spark.createDataFrame([(1, day("2024-01-31"), None, "Email", "Free", None)] * 2, USERS_SCHEMA)
+    write_table(events, f"{scratch}/in/app_events", "csv")
+    with pytest.raises(Exception, match="app_users"):
+        ingest.import_csv(spark, f"{scratch}/in", f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")
+    write_table(users, f"{scratch}/in/app_users", "csv")
+    found = ingest.import_csv(spark, f"{scratch}/in", f"{scratch}/out").orderBy("user_id").collect()
+    assert [tuple(r) for r in found] == [(*r, day("2024-01-31"), day("2024-01-01")) for r in events.orderBy("user_id").collect()]
+    assert Tables(spark, f"{scratch}/out").raw_users().collect() == users.collect()
+    write_table(events.withColumn("event_time", F.lit("31 January")), f"{scratch}/in/app_events", "csv")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        ingest.import_csv(spark, f"{scratch}/in", f"{scratch}/out")
