@@ -11,6 +11,9 @@ label and pair of characters, however large the corpus.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import product
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +26,50 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: Words long enough to be judged by their characters alone.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+NO_WORD = r"[^A-Za-z0-9+/_=-]+"
+LONG_ASSIGN = ASSIGN.replace("]+)", "]{12,})")
 KINDS = ("assign", "access", "hex")
 
 CHARACTERS = 128
+#: What random strings are written in: hex, base 36, base 62 and both forms of base 64.
+ALPHABETS = (
+    digits + "abcdef", digits + "ABCDEF", digits + ascii_lowercase, digits + ascii_uppercase,
+    *(digits + ascii_lowercase + ascii_uppercase + more for more in ("", "+/", "-_")),
+)
+#: Pairs that each alphabet adds to the random model, so many that the half times don't matter.
+RANDOM_PAIRS = 1e6
 #: Log-likelihood ratio of a secret: about one word in a million is one.
 LEAST_RATIO = math.log(1e6)
 
 
-def pair_ratios(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each pair of ASCII characters, from rows ``text, random``.
-
-    ``random`` is true for random strings and false for ordinary identifiers. Every pair
-    counts half a time more than it was seen, so a model without samples is uniform.
-    """
+def count_pairs(samples: DataFrame) -> dict[tuple[bool, int], float]:
+    """How often each pair of ASCII characters comes in random and in ordinary strings, from rows ``text, random, times``."""
     chars = F.split("text", "")
     pairs = F.zip_with(F.slice(chars, F.lit(1), F.greatest(F.size(chars) - 1, F.lit(0))), F.slice(chars, F.lit(2), F.size(chars)), lambda a, b: F.ascii(a) * CHARACTERS + F.ascii(b))
-    counted = samples.where("text IS NOT NULL AND random IS NOT NULL").select("random", F.explode(pairs).alias("pair")).where(F.col("pair") < CHARACTERS**2).groupBy("random", "pair").count()
-    counts = {(r.random, r.pair): r["count"] for r in counted.collect()}
+    counted = samples.where("text IS NOT NULL AND random IS NOT NULL").select("random", "times", F.explode(pairs).alias("pair")).where(F.col("pair") < CHARACTERS**2).groupBy("random", "pair").agg(F.sum("times").alias("times"))
+    return {(r.random, r.pair): r.times for r in counted.collect()}
+
+
+def random_pairs() -> dict[tuple[bool, int], float]:
+    """The pairs expected in random strings, with as many characters from each of ``ALPHABETS``."""
+    counts = Counter()
+    for alphabet in ALPHABETS:
+        for first, second in product(alphabet, repeat=2):
+            counts[True, ord(first) * CHARACTERS + ord(second)] += RANDOM_PAIRS / len(alphabet) ** 2
+    return counts
+
+
+def ordinary_words(docs: DataFrame) -> DataFrame:
+    """Every word of ``text`` that no exact pattern finds a secret in, with its number of ``times``."""
+    words = F.explode(F.split(F.regexp_replace("text", LONG_ASSIGN, " "), NO_WORD))
+    return docs.select(words.alias("text")).groupBy("text").agg(F.count("*").alias("times")).where(~F.col("text").rlike(f"{ACCESS}|{HEX}"))
+
+
+def pair_ratios(counts: dict[tuple[bool, int], float]) -> list[float]:
+    """Log-likelihood ratio of each pair of ASCII characters, from its counts in random and in ordinary strings.
+
+    Every pair counts half a time more than it was seen, so a model without samples is uniform.
+    """
     out = [0.0] * CHARACTERS**2
     for first in range(CHARACTERS):
         row = range(first * CHARACTERS, (first + 1) * CHARACTERS)
@@ -61,9 +91,9 @@ def likelihood_ratio(word: Column, ratios: list[float]) -> Column:
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio: float = LEAST_RATIO) -> DataFrame:
     """``doc_id``, the spans of each kind in ``KINDS``, and those of other random strings as ``random``.
 
-    ``samples`` (``text, random``) trains the models; by default the long words of ``docs``
-    do, labelled by whether an exact pattern finds them. Null and empty texts have empty
-    lists. Spans in ``random`` overlap no exact span.
+    ``samples`` (``text, random``) trains the models. By default all words of ``docs`` without
+    an exact secret train the ordinary one, and the other expects random strings of every
+    usual alphabet. Null and empty texts have empty lists. Spans in ``random`` overlap no exact span.
     """
     found = add_spans(docs.select("doc_id", "text"), "text", "assign", ASSIGN, lambda m: F.length(F.regexp_extract(m, ASSIGN, 1)) >= 12)
     found = add_spans(add_spans(found, "text", "access", ACCESS), "text", "hex", HEX)
@@ -71,9 +101,10 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio:
     rows = materialize(found.drop("text"), "secrets")
     exact = F.concat(*KINDS)
     if samples is None:
-        words = rows.select(exact.alias("exact"), F.explode("word").alias("w"))
-        samples = words.select(F.col("w.match").alias("text"), F.exists("exact", lambda o: (o["start"] < F.col("w.end")) & (o["end"] > F.col("w.start"))).alias("random"))
-    ratios = pair_ratios(samples)
+        counts = random_pairs() | count_pairs(ordinary_words(docs).withColumn("random", F.lit(False)))
+    else:
+        counts = count_pairs(samples.withColumn("times", F.lit(1)))
+    ratios = pair_ratios(counts)
     random = F.filter(apart_from(F.col("word"), exact), lambda s: likelihood_ratio(s["match"], ratios) >= least_ratio)
     return rows.select("doc_id", *KINDS, random.alias("random"))
 
