@@ -43,11 +43,10 @@ FAN_IN = 16
 SMALL_GROUP = 64
 #: Pairs with at least this share of all are broadcast, so there are at most a million.
 COMMON_SHARE = 1e-6
-ALIGNED = ("a", "b", "a_sizes", "b_sizes", "groups_sha256")
-ALIGNED_SCHEMA = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>, groups_sha256 string"
+LINKED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, links array<long>"
 
 #: A task forgets its aligned words when it has more than these.
-MOST_WORDS = 500_000
+MOST_WORDS = 300_000
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -227,15 +226,41 @@ class WordTable:
         return Fragment(sides[0][0], sides[1][0], sides[0][1], sides[1][1]), np.cumsum(per_text), written
 
 
+def links_of(found: Fragment, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct linked token pairs of each text: the text's place, the pair as one number, and its links.
+
+    A pair is linked once for each of its tokens' occurrences that share a group. ``ends`` has the number of groups up to each text's end.
+    """
+    a, b = found.a.astype(np.int64), found.b.astype(np.int64)
+    a_sizes, b_sizes = np.diff(found.a_ends, prepend=0), np.diff(found.b_ends, prepend=0)
+    a_starts, b_starts = found.a_ends - a_sizes, found.b_ends - b_sizes
+    texts = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    small = a_sizes * b_sizes <= SMALL_GROUP
+    repeats = np.repeat(b_sizes[small], a_sizes[small])
+    others = ranges(np.repeat(b_starts[small], a_sizes[small]), repeats)
+    parts = [((np.repeat(a[ranges(a_starts[small], a_sizes[small])], repeats) << 32) | b[others], np.repeat(texts[small], (a_sizes * b_sizes)[small]), np.ones(len(others), np.int64))]
+    for i in np.flatnonzero(~small).tolist():
+        (first, m), (second, n) = (np.unique(ids[start : start + size], return_counts=True) for ids, start, size in ((a, a_starts[i], a_sizes[i]), (b, b_starts[i], b_sizes[i])))
+        pairs = ((first << 32)[:, None] | second).ravel()
+        parts.append((pairs, np.full(len(pairs), texts[i]), (m[:, None] * n).ravel()))
+    pairs, places, links = (np.concatenate(c) for c in zip(*parts, strict=True))
+    distinct, of = np.unique(pairs, return_inverse=True)
+    held, at = np.unique(places * len(distinct) + of, return_inverse=True)
+    return held // max(len(distinct), 1), distinct[held % max(len(distinct), 1)], np.bincount(at, links, len(held)).astype(np.int64)
+
+
 def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """A list column from flat values and the end of each list."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, pa.int64()))
 
 
-def aligned_columns(found: Fragment, ends: np.ndarray, written: list[str]) -> list[pa.Array]:
-    """The columns of ``ALIGNED``: tokens of each text, the number of tokens in each of its groups, and the groups' digest."""
-    columns = [lists(tokens, np.concatenate([[0], stops])[ends]) for tokens, stops in ((found.a, found.a_ends), (found.b, found.b_ends))]
-    return [*columns, *(lists(np.diff(stops, prepend=0), ends) for stops in (found.a_ends, found.b_ends)), pa.array(map(digest, written), pa.string())]
+def linked_rows(doc_ids: pa.Array, found: Fragment, ends: np.ndarray, written: list[str]) -> pa.RecordBatch:
+    """Rows of ``LINKED_SCHEMA`` for texts whose groups end at ``ends``."""
+    places, pairs, links = links_of(found, ends)
+    stops = np.searchsorted(places, np.arange(len(ends)), "right")
+    counts = [np.diff(np.concatenate([[0], n])[ends], prepend=0) for n in (found.a_ends, found.b_ends)]
+    columns = [doc_ids, *map(pa.array, counts), pa.array(np.diff(ends, prepend=0)), pa.array(map(digest, written), pa.string()), lists(pairs, stops), lists(links, stops)]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "links"])
 
 
 def align_long(texts: DataFrame, pair) -> DataFrame:
@@ -281,27 +306,27 @@ def align_long(texts: DataFrame, pair) -> DataFrame:
             kept = row["good"][0].as_py()
             whole = Fragment(*(row[c].flatten().to_numpy().astype(np.int64) if kept else np.zeros(0, np.int64) for c in ("a", "b", "a_ends", "b_ends")))
             ends = np.array([len(whole.a_ends)])
-            yield pa.RecordBatch.from_arrays([row["doc_id"], *aligned_columns(whole, ends, written_groups(whole, ends))], ["doc_id", *ALIGNED])
+            yield linked_rows(row["doc_id"], whole, ends, written_groups(whole, ends))
 
     # Written once, the pieces are dealt to tasks like any other rows.
     pieces = materialize(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, "row long, doc_id long, start long, text string"), "long-text-pieces")
-    schema = "row long, doc_id long, start long, good boolean, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>"
+    schema = "row long, doc_id long, start long, good boolean, a array<long>, b array<long>, a_ends array<long>, b_ends array<long>"
     found = materialize(pieces.mapInArrow(fragments, schema), "token-fragments")
     longest, width = found.agg(F.max("start")).first()[0] or 0, RANGE_BYTES
     while width <= longest or width == RANGE_BYTES:
         width *= FAN_IN
         found = found.groupBy("row", F.floor(F.col("start") / width)).applyInArrow(composed, schema)
-    return found.mapInArrow(finished, ALIGNED_SCHEMA)
+    return found.mapInArrow(finished, LINKED_SCHEMA)
 
 
 def align_documents(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     """Align both tokenizers' tokens of all rows of ``doc_id, text``, each text with a space before it.
 
-    Returns ``doc_id, a, b, a_sizes, b_sizes, groups_sha256``: the tokens of either tokenizer, how
-    many of them each group has, and the SHA-256 of the groups written as
-    ``a1,a2|b1;a3|b2,b3`` (empty without tokens). A text that is null, empty, or whose tokens' bytes differ from its own
-    has no tokens. Repeated rows are aligned alike; an empty table gives no rows. A document's
-    tokens must fit into a task's memory, as its text must.
+    Returns ``doc_id, n_a, n_b, n_groups``: the numbers of tokens and groups; ``groups_sha256``: the SHA-256 of
+    the groups written as ``a1,a2|b1;a3|b2,b3`` (empty without tokens); ``pairs``: the distinct pairs of linked
+    tokens, the first one's id in the upper 32 bits; and ``links``, how often each pair is linked. A
+    text that is null, empty, or whose tokens' bytes differ from its own has no tokens. Repeated rows are aligned
+    alike; an empty table gives no rows. A document's tokens must fit into a task's memory, as its text must.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pair)
 
@@ -310,52 +335,16 @@ def align_documents(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         for batch in batches:
             for start, end in spans_of(byte_sizes(batch["text"]), CHUNK_BYTES):
                 part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *aligned_columns(*table.align(part["text"].to_pylist()))], ["doc_id", *ALIGNED])
+                yield linked_rows(part["doc_id"], *table.align(part["text"].to_pylist()))
 
     texts = docs.select("doc_id", "text")
     is_long = F.coalesce(F.octet_length("text") > PIECE_BYTES, F.lit(False))
-    return texts.where(~is_long).mapInArrow(aligned, ALIGNED_SCHEMA).union(align_long(texts.where(is_long), shared))
-
-
-def links_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The linked token pairs of aligned texts: the pair as one number, its text's place in the batch, and how many links it stands for.
-
-    A pair is linked once for each of its tokens' occurrences that share a group.
-    """
-    a, b, a_sizes, b_sizes = (batch[c].flatten().to_numpy().astype(np.int64) for c in ("a", "b", "a_sizes", "b_sizes"))
-    texts = np.repeat(np.arange(batch.num_rows), np.diff(batch["a_sizes"].offsets.to_numpy()))
-    a_starts, b_starts = np.cumsum(a_sizes) - a_sizes, np.cumsum(b_sizes) - b_sizes
-    small = a_sizes * b_sizes <= SMALL_GROUP
-    places = ranges(a_starts[small], a_sizes[small])
-    repeats = np.repeat(b_sizes[small], a_sizes[small])
-    others = ranges(np.repeat(b_starts[small], a_sizes[small]), repeats)
-    found = [((np.repeat(a[places], repeats) << 32) | b[others], np.repeat(texts[small], a_sizes[small] * b_sizes[small]), np.ones(len(others), np.int64))]
-    for i in np.flatnonzero(~small).tolist():
-        (first, m), (second, n) = (np.unique(ids[start : start + size], return_counts=True) for ids, start, size in ((a, a_starts[i], a_sizes[i]), (b, b_starts[i], b_sizes[i])))
-        pairs = ((first << 32)[:, None] | second).ravel()
-        found.append((pairs, np.full(len(pairs), texts[i]), (m[:, None] * n).ravel()))
-    pairs, places, links = (np.concatenate(c) for c in zip(*found, strict=True))
-    return pairs, places, links
-
-
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of batches of aligned texts with a limited number of tokens."""
-    for batch in batches:
-        for start, end in spans_of(np.diff(batch["a"].offsets.to_numpy()).tolist(), CHUNK_BYTES // 4):
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays([c.slice(start, end - start)]) for c in batch.columns], batch.schema.names)
+    return texts.where(~is_long).mapInArrow(aligned, LINKED_SCHEMA).union(align_long(texts.where(is_long), shared))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """``pair, docs, best``: in how many rows each token pair is linked, and whether no other pair of its first token has more."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            pairs, places, _ = links_of(part)
-            distinct, of = np.unique(pairs, return_inverse=True)
-            held = np.unique(places * len(distinct) + of) % max(len(distinct), 1)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.bincount(held, minlength=len(distinct)))], ["pair", "docs"])
-
-    counts = materialize(aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(counted, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs")), "pair-counts")
+    """``pair, docs, best``: how many rows have each token pair linked, and whether no other pair of its first token has more."""
+    counts = materialize(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("docs")), "pair-counts")
     first = F.shiftright("pair", 32).alias("first")
     most = counts.groupBy(first).agg(F.max("docs").alias("most"))
     return counts.withColumn("first", first).join(most, "first").select("pair", "docs", (F.col("docs") == F.col("most")).alias("best"))
@@ -364,13 +353,13 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def score_links(aligned: DataFrame) -> DataFrame:
     """Judge each row of ``align_documents`` by how common its token pairs are in all rows.
 
-    Returns ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``: numbers of tokens, groups and links; the
-    links to the most common partner of their first token, ties included; and the sum over links of the rows that have their pair linked.
+    Returns ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``: ``n_best`` counts the
+    links to the most common partner of their first token, ties included; ``count_sum`` adds up, over all links, the rows that have their pair linked.
 
     Common pairs are looked up in a broadcast table of bounded size. The others are joined
     with their counts; as none of them is common, no key of that join is hot.
     """
-    aligned = materialize(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+    aligned = materialize(aligned.withColumn("row", F.monotonically_increasing_id()), "linked-tokens")
     counts = materialize(link_counts(aligned), "pair-ranks")
     total = counts.agg(F.sum("docs")).first()[0] or 0
     common = counts.where(F.col("docs") >= COMMON_SHARE * total).orderBy("pair").toArrow()
@@ -378,31 +367,25 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, docs, best = shared.value
-        for part in slices(batches):
-            pairs, places, links = links_of(part)
-            distinct, of = np.unique(pairs, return_inverse=True)
-            at = np.searchsorted(known, distinct).clip(max=max(len(known) - 1, 0))
-            is_common = known[at] == distinct if len(known) else np.zeros(len(distinct), bool)
-            sums = [np.bincount(places, (np.where(is_common, values[at], 0) if len(known) else np.zeros(len(distinct)))[of] * links, part.num_rows) for values in (best, docs)]
-            rare = ~is_common[of]
-            order = np.argsort(places[rare], kind="stable")
-            ends = np.searchsorted(places[rare][order], np.arange(part.num_rows), "right")
-            offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
-            columns = {
-                "row": part["row"], "doc_id": part["doc_id"],
-                **{name: pa.array(np.diff(part[c].offsets.to_numpy()), pa.int64()) for name, c in (("n_a", "a"), ("n_b", "b"), ("n_groups", "a_sizes"))},
-                "n_links": pa.array(np.bincount(places, links, part.num_rows).astype(np.int64)),
-                "n_best": pa.array(sums[0].astype(np.int64)), "count_sum": pa.array(sums[1].astype(np.int64)), "groups_sha256": part["groups_sha256"],
-                "rare": pa.ListArray.from_arrays(offsets, pa.array(pairs[rare][order])), "links": pa.ListArray.from_arrays(offsets, pa.array(links[rare][order])),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, rare array<long>, links array<long>"
-    found = materialize(aligned.mapInArrow(scored, schema), "scored-links")
-    rare = found.select("row", F.explode(F.arrays_zip("rare", "links")).alias("r")).select("row", F.col("r.rare").alias("pair"), "r.links").join(counts, "pair")
-    rare = rare.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("more_best"), F.sum(F.col("links") * F.col("docs")).alias("more_sum"))
-    plus = lambda c, more: (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)
-    return found.join(rare, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", plus("n_best", "more_best"), plus("count_sum", "more_sum"), "groups_sha256")
+        for batch in batches:
+            for start, end in spans_of(np.diff(batch["pairs"].offsets.to_numpy()).tolist(), CHUNK_BYTES // 4):
+                part = batch.slice(start, end - start)
+                pairs, links = part["pairs"].flatten().to_numpy(), part["links"].flatten().to_numpy()
+                places = np.repeat(np.arange(part.num_rows), np.diff(part["pairs"].offsets.to_numpy()))
+                distinct, of = np.unique(pairs, return_inverse=True)
+                at = np.searchsorted(known, distinct).clip(max=max(len(known) - 1, 0))
+                is_common = known[at] == distinct if len(known) else np.zeros(len(distinct), bool)
+                values = [np.where(is_common, v[at], 0) if len(known) else np.zeros(len(distinct)) for v in (best, docs)]
+                sums = [np.bincount(places, x, part.num_rows).astype(np.int64) for x in (links, *(v[of] * links for v in values))]
+                rare = ~is_common[of]
+                stops = np.searchsorted(places[rare], np.arange(part.num_rows), "right")
+                yield pa.RecordBatch.from_arrays([part["row"], *map(pa.array, sums), lists(pairs[rare], stops), lists(links[rare], stops)], ["row", "n_links", "n_best", "count_sum", "rare", "links"])
+
+    sums = materialize(aligned.select("row", "pairs", "links").mapInArrow(scored, "row long, n_links long, n_best long, count_sum long, rare array<long>, links array<long>"), "common-links")
+    rare = sums.select("row", F.explode(F.arrays_zip("rare", "links")).alias("r")).select("row", F.col("r.rare").alias("pair"), "r.links").join(counts, "pair")
+    rare = rare.select("row", F.lit(0).alias("n_links"), F.when(F.col("best"), F.col("links")).otherwise(0).alias("n_best"), (F.col("links") * F.col("docs")).alias("count_sum"))
+    totals = sums.select(rare.columns).union(rare).groupBy("row").agg(*(F.sum(c).alias(c) for c in rare.columns[1:]))
+    return aligned.join(totals, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def load_pair(rank_path: str | None = None, piece_path: str | None = None) -> TokenizerPair:
