@@ -87,7 +87,7 @@ def exact_duplicates(docs: DataFrame, bases: Sequence[int] = BASES) -> DataFrame
 
     columns = ["doc_id", "text_sha256", *PRINT]
     prints = materialize(short.withColumn("text_sha256", F.sha2("data", 256)).select(columns).union(sums.select(columns)), "text-prints")
-    repeated = prints.groupBy(*PRINT).count().where("count > 1").select(*PRINT)
+    repeated = materialize(prints.groupBy(*PRINT).count().where("count > 1").select(*PRINT), "repeated-prints")
 
     pieces = short.select(*PRINT, F.lit(0).alias("place"), "data").union(long.join(sums.select("row", "first", "second"), "row").select(*PRINT, "place", "data"))
     compared = pieces.join(repeated, [*PRINT], "left_semi").groupBy(*PRINT, "place").agg(F.min("data").alias("least"), F.max("data").alias("most"))
