@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import activity, approx, backfill, churn, cohorts, funnel, growth, kpis, lifecycle, quality, scoring
+from cohortlens.operators import activity, approx, backfill, churn, cohorts, funnel, growth, kpis, lifecycle, paths, quality, ranges, scoring, survival
 from cohortlens.operators.digest import ActivityDigest, activity_digest
 from cohortlens.plans import batch, incremental, ingest
 from cohortlens.plans.workspace import fresh_dir, job_dir
@@ -390,3 +390,33 @@ def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return scoring.churn_risk_scores(t.users(), t.raw_events(), CHURN_FIT_AT, CHURN_APPLY_AT)
+
+
+# Order and duration
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return paths.ordered_funnel(t.users(), t.raw_events())
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.user_sessions(_t(spark, data_dir).raw_events())
+
+
+def retention_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return survival.retention_survival(t.users(), t.events(), DATA_END, IDLE_DAYS)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table that answers any range of days, and read the rolling counts from it."""
+    path = f"{job_dir(spark, 'rolling_active_users', data_dir)}/return_days"
+    returns = ranges.return_days(_t(spark, data_dir).raw_events())
+    write_table(returns, path)
+    return ranges.rolling_active_users(read_back(spark, path, returns.schema))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return ranges.unusual_days(t.users(), t.raw_events())
