@@ -27,9 +27,11 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word with a digit or an at sign: what an identifier can look like.
 CANDIDATE = r"(?:\G|(?<=[\x20\x09-\x0D]))[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-CANDIDATE_CHARS = (6, 64)
+#: Shorter words, such as counts and years, identify nobody.
+LEAST_CHARS = 6
 
-ROUNDS, TRUST, CONTEXT_CHARS = 3, 0.8, 60
+#: The trust that a pattern needs, and how far from a word its context reaches.
+TRUST, CONTEXT_CHARS = 0.8, 60
 KINDS = ("email", "ip", "card", "phone")
 
 
@@ -64,21 +66,23 @@ def trusted_share(known: Column, total: Column) -> Column:
     return (share + z * z / (2 * total) - z * spread) / (1 + z * z / total)
 
 
-def learn_identifiers(graph: DataFrame, rounds: int = ROUNDS, trust: float = TRUST) -> DataFrame:
-    """The ``word`` of each unseen identifier, from rows ``pattern, word, seed``.
+def learn_identifiers(graph: DataFrame, trust: float = TRUST) -> DataFrame:
+    """Each ``word`` that a trusted pattern surrounds, from rows ``pattern, word, seed``; known identifiers are among them.
 
-    Without seeds, or without patterns that earn enough trust, there are none.
+    Rounds go on until no further word is found. As scores only rise, they come to an end. Without seeds,
+    or without patterns that earn enough trust, there are no words.
     """
     edges = materialize(graph.groupBy("pattern", "word").agg(F.max(F.col("seed").cast("int")).alias("seed")), "pattern-graph")
-    words = edges.groupBy("word").agg(F.max("seed").cast("double").alias("score"))
-    seeds = words.where("score = 1")
-    for _ in range(rounds):
-        scored = edges.select("pattern", "word").join(words, "word")
+    words = edges.groupBy("word").agg(F.max("seed").cast("double").alias("known")).select("word", "known", F.col("known").alias("score"), F.lit(False).alias("learned"))
+    before, count = None, 0
+    while count != before:
+        scored = edges.select("pattern", "word").join(words.select("word", "score"), "word")
         patterns = scored.groupBy("pattern").agg(trusted_share(F.sum("score"), F.count("*")).alias("trust")).where(F.col("trust") >= trust)
-        found = edges.where("seed = 0").join(patterns, "pattern").groupBy("word").agg(F.max("trust").alias("score"))
-        words = edges.select("word").distinct().join(seeds.union(found).groupBy("word").agg(F.max("score").alias("score")), "word", "left").fillna(0.0, ["score"])
-        words = materialize(words, "pattern-scores")
-    return words.where((F.col("score") > 0) & (F.col("score") < 1)).select("word")
+        found = edges.join(patterns, "pattern").groupBy("word").agg(F.max("trust").alias("trust"))
+        words = words.select("word", "known").join(found, "word", "left")
+        words = materialize(words.select("word", "known", F.greatest("known", F.coalesce("trust", F.lit(0.0))).alias("score"), F.col("trust").isNotNull().alias("learned")), "pattern-scores")
+        before, count = count, words.where("learned").count()
+    return words.where("learned").select("word")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     repeated rows are returned as often as they come. ``text_key`` is the XXH64 of the text,
     to join the spans with their text again. Learned identifiers overlap no exact span.
     """
-    found = add_spans(find_exact(docs.select("doc_id", "text")), "text", "candidate", CANDIDATE, lambda m: F.length(m).between(*CANDIDATE_CHARS))
+    found = add_spans(find_exact(docs.select("doc_id", "text")), "text", "candidate", CANDIDATE, lambda m: F.length(m) >= LEAST_CHARS)
 
     def around(span: Column) -> Column:
         left = F.split(F.lower(F.substring("text", F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))), r"[\x20\x09-\x0D]+")

@@ -17,13 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import read_table
 
-#: Labelled documents used to fit, and lines taken from each of them.
-TRAINING_DOCUMENTS, TRAINING_LINES = 3000, 64
+#: The most labelled documents used to fit, and the most lines that they have together.
+TRAINING_DOCUMENTS, TRAINING_LINES = 3000, 200_000
+#: Longer documents are fitted in parts, each a chain of its own.
+PART_LINES = 64
 STEPS, RATE, PENALTY = 250, 0.1, 1e-3
 
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
@@ -106,22 +108,23 @@ def fit(documents: list[np.ndarray], labels: list[int]) -> LineField:
     width = 1 + 3 * len(line_features(""))
     if len(set(labels)) < 2:
         return LineField(np.zeros(width), np.ones(width), np.zeros(width), np.zeros((2, 2)))
-    order = np.argsort([-len(d) for d in documents], kind="stable")
-    lengths, good = np.array([len(documents[i]) for i in order]), np.array([labels[i] for i in order])
-    rows = np.concatenate([documents[i] for i in order])
+    parts = [(d[i : i + PART_LINES], label, 1 / len(d) / len(documents)) for d, label in zip(documents, labels, strict=True) for i in range(0, len(d), PART_LINES)]
+    parts.sort(key=lambda part: -len(part[0]))
+    lengths, good, weight = (np.array(values) for values in zip(*((len(rows), label, share) for rows, label, share in parts), strict=True))
+    rows = np.concatenate([part[0] for part in parts])
     mean, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-6
     mean[0], scale[0] = 0, 1
     longest = int(lengths[0])
-    alive = (lengths[None, :] > np.arange(longest)[:, None]).sum(axis=1)  # documents with a line t: the first ones
-    cells = np.zeros((longest, len(order), width))
+    alive = (lengths[None, :] > np.arange(longest)[:, None]).sum(axis=1)  # parts with a line t: the first ones
+    cells = np.zeros((longest, len(parts), width))
     here = np.arange(longest)[:, None] < lengths[None, :]
     cells.transpose(1, 0, 2)[here.T] = (rows - mean) / scale
     # Each document counts alike, whatever its number of lines.
-    share = here / lengths[None, :] / len(order)
+    share = here * weight[None, :]
     weights, moves, state = np.zeros(width), np.zeros((2, 2)), np.zeros((2, width + 4))
     pairs = np.zeros((2, 2))
     for label in (0, 1):
-        pairs[label, label] = ((lengths - 1) / lengths)[good == label].sum() / len(order)
+        pairs[label, label] = ((lengths - 1) * weight)[good == label].sum()
     for step in range(1, STEPS + 1):
         evidence = np.stack([np.zeros(here.shape), cells @ weights], axis=2)
         ahead, back = evidence.copy(), np.zeros(evidence.shape)
@@ -146,12 +149,18 @@ def fit(documents: list[np.ndarray], labels: list[int]) -> LineField:
 
 
 def fit_labelled(labelled: DataFrame) -> LineField:
-    """Fit on at most ``TRAINING_DOCUMENTS`` rows of ``doc_id, text, label``, chosen by a hash of the id."""
-    chosen = labelled.where("label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TRAINING_DOCUMENTS)
+    """Fit on whole texts of rows ``doc_id, text, label``, chosen by a hash of the id.
+
+    Documents are taken until there are ``TRAINING_DOCUMENTS`` of them or ``TRAINING_LINES`` lines.
+    """
+    order = [F.xxhash64("doc_id"), "doc_id", "label"]
+    chosen = labelled.where("label IN (0, 1)").orderBy(*order).limit(TRAINING_DOCUMENTS)
+    lines = F.sum(F.size(F.split(F.coalesce("text", F.lit("")), "\n"))).over(Window.orderBy(*order))
+    chosen = chosen.withColumn("lines", lines).where(F.col("lines") <= TRAINING_LINES)
 
     @F.arrow_udf("array<double>")
     def evidence(texts: pa.Array) -> pa.Array:
-        found = [document_features("\n".join((t.as_py() or "").split("\n")[:TRAINING_LINES]))[0].ravel() for t in texts]
+        found = [document_features(t.as_py())[0].ravel() for t in texts]
         return pa.array(found, pa.list_(pa.float64()))
 
     rows = chosen.select("doc_id", "label", evidence("text").alias("evidence")).collect()
