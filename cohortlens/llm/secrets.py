@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import materialize, read_table
+from cohortlens.llm.personal_data import masked
 from cohortlens.llm.spans import add_spans, apart_from, named
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -88,6 +89,23 @@ def likelihood_ratio(word: Column, ratios: list[float]) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x)
 
 
+def with_exact(docs: DataFrame) -> DataFrame:
+    """Add the spans of each kind in ``KINDS``, and those of words that may be random strings as ``word``."""
+    found = add_spans(docs, "text", "assign", ASSIGN, lambda m: F.length(F.regexp_extract(m, ASSIGN, 1)) >= 12)
+    found = add_spans(add_spans(found, "text", "access", ACCESS), "text", "hex", HEX)
+    return add_spans(found, "text", "word", CANDIDATE)
+
+
+def random_spans(docs: DataFrame, samples: DataFrame | None, least_ratio: float) -> Column:
+    """The spans in ``word`` that are likelier as random strings and overlap no exact span."""
+    if samples is None:
+        counts = random_pairs() | count_pairs(ordinary_words(docs).withColumn("random", F.lit(False)))
+    else:
+        counts = count_pairs(samples.withColumn("times", F.lit(1)))
+    ratios = pair_ratios(counts)
+    return F.filter(apart_from(F.col("word"), F.concat(*KINDS)), lambda s: likelihood_ratio(s["match"], ratios) >= least_ratio)
+
+
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio: float = LEAST_RATIO) -> DataFrame:
     """``doc_id``, the spans of each kind in ``KINDS``, and those of other random strings as ``random``.
 
@@ -95,18 +113,15 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio:
     an exact secret train the ordinary one, and the other expects random strings of every
     usual alphabet. Null and empty texts have empty lists. Spans in ``random`` overlap no exact span.
     """
-    found = add_spans(docs.select("doc_id", "text"), "text", "assign", ASSIGN, lambda m: F.length(F.regexp_extract(m, ASSIGN, 1)) >= 12)
-    found = add_spans(add_spans(found, "text", "access", ACCESS), "text", "hex", HEX)
-    found = add_spans(found, "text", "word", CANDIDATE)
-    rows = materialize(found.drop("text"), "secrets")
-    exact = F.concat(*KINDS)
-    if samples is None:
-        counts = random_pairs() | count_pairs(ordinary_words(docs).withColumn("random", F.lit(False)))
-    else:
-        counts = count_pairs(samples.withColumn("times", F.lit(1)))
-    ratios = pair_ratios(counts)
-    random = F.filter(apart_from(F.col("word"), exact), lambda s: likelihood_ratio(s["match"], ratios) >= least_ratio)
-    return rows.select("doc_id", *KINDS, random.alias("random"))
+    rows = materialize(with_exact(docs.select("doc_id", "text")).drop("text"), "secrets")
+    return rows.select("doc_id", *KINDS, random_spans(docs, samples, least_ratio).alias("random"))
+
+
+def mask_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """``docs`` with all secrets in ``text`` replaced by asterisks; the columns stay the same and null texts stay null."""
+    found = with_exact(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text"))
+    hidden = masked(F.col("text"), F.concat(*KINDS, random_spans(docs, samples, least_ratio)))
+    return found.select(*((hidden if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
