@@ -9,24 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, mixing, personal_data, quality, simhash
+from cohortlens.llm import bpe, mixing, personal_data, quality, secrets, simhash
 from cohortlens.llm.corpus import materialize, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the line field takes for bad ones."""
+    """Drop the documents that the line field takes for bad ones; null and empty texts are scored as one empty line."""
     field = quality.fit_documents(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality.quality_column(F.col("text"), field) >= 0.5)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; repeated rows and all empty texts are such groups."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by asterisks."""
-    return personal_data.mask_personal_data(docs)
+    """Replace personal data and secrets by asterisks; null and empty texts stay as they are."""
+    return secrets.mask_secrets(personal_data.mask_personal_data(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
