@@ -35,7 +35,7 @@ RANK_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Stands for a space in the second tokenizer's pieces.
 SPACE_SIGN = "▁"
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 #: Longer texts are cut into pieces of about this size, and their tokens into fragments of byte ranges.
 PIECE_BYTES, RANGE_BYTES = 1 << 16, 1 << 14
 FAN_IN = 16
@@ -368,7 +368,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, docs, best = shared.value
         for batch in batches:
-            for start, end in spans_of(np.diff(batch["pairs"].offsets.to_numpy()).tolist(), CHUNK_BYTES // 4):
+            for start, end in spans_of(np.diff(batch["pairs"].offsets.to_numpy()).tolist(), CHUNK_BYTES // 2):
                 part = batch.slice(start, end - start)
                 pairs, links = part["pairs"].flatten().to_numpy(), part["links"].flatten().to_numpy()
                 places = np.repeat(np.arange(part.num_rows), np.diff(part["pairs"].offsets.to_numpy()))
