@@ -155,6 +155,14 @@ def test_churn_model_skips_users_who_had_churned(spark, users):
     assert rows(scoring.features_at(users, late, day("2023-12-31")), "user_id") == [(2,), (3,), (4,)]
 
 
+def test_medians_of_counted_cells(spark):
+    """Odd and even numbers of values, repeats, negative values, a null group and one without values."""
+    groups = {"odd": [5, -70, 900], "even": [-1, 0, 7, 7_000], "same": [42] * 9, None: [-205, -205, 3, None], "none": [None]}
+    table = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "name string, v long")
+    found = {r.name: r.median for r in growth.exact_medians(table, ["name"], "v", (1000, 10, 1)).collect()}
+    assert found == {"odd": 5, "even": 3.5, "same": 42, None: -205}
+
+
 def test_merge_leaves_the_unfinished_day(spark, scratch):
     """A second run on the same day must count users who arrived after the first one."""
     morning = [(1, "2024-03-01 09:00:00", "session_start"), (1, "2024-03-02 09:00:00", "session_start")]
