@@ -13,23 +13,28 @@ the event days the pending rows touch. Those days are bounded by the calendar
 (a few weeks when rows arrive up to 20 days late), so the run collects them
 and filters the log by one ``event_time`` range for each run of adjacent days, which
 Parquet statistics can skip on. A row that a bad clock stamped decades ago adds a range
-of one day and doesn't stretch the others. Nothing rescans the whole history:
+of one day and doesn't stretch the others. Pending rows are found by a range of
+``received_at`` itself, so the scan can skip files of older arrivals:
 
 * DAU: each touched day is recounted over its rows received so far;
 * per-user activity state: first and last active day and the row count
   combine with the old state directly; active days grow by the pending
   user-days that no earlier arrival already had.
 
-Each run writes the merged table as a new version folder and then appends one
-row in one file to a commit log, with the last batch it covers. A run that stops before its commit
-leaves an orphan version that no reader uses; the next run starts again from
-the last committed batch, so no batch is counted twice.
+Each run writes the rows of the keys it touched, and nothing else, as a new version
+folder. It then appends one row in one file to a commit log, with the last batch it covers.
+Readers take the latest row of each key. After ``RUNS_BEFORE_COMPACTION`` such runs the
+next one writes the whole table, and readers start from there. A run that stops before its
+commit leaves an orphan version that no reader uses; the next run starts again from
+the last committed batch, so no batch is counted twice. Folders below ``versions`` that
+:meth:`VersionedTable.live_versions` doesn't name can be removed once no query reads them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +43,15 @@ from pyspark.sql import types as T
 from cohortlens.config import DEFAULT_VOCABULARY, Vocabulary
 from cohortlens.functions.dates import wall_date
 
+#: Runs that write touched keys only, before one writes the whole table.
+RUNS_BEFORE_COMPACTION = 16
+
 COMMITS_SCHEMA = T.StructType(
     [
         T.StructField("batch_date", T.DateType()),
         T.StructField("version", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("whole", T.BooleanType()),
     ]
 )
 
@@ -66,12 +75,16 @@ ACTIVITY_STATE_SCHEMA = T.StructType(
 
 
 class VersionedTable:
-    """A table stored as immutable versions plus a commit log of the batches each version covers."""
+    """A table stored as immutable versions of changed rows, plus a commit log of the batches each version covers.
+
+    The first column of ``schema`` is the key.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.key, *self.values = schema.names
 
     @property
     def _commits_path(self) -> str:
@@ -85,19 +98,31 @@ class VersionedTable:
                 return None
             raise
 
-    def last_commit(self) -> tuple[dt.date | None, str | None]:
-        """Last committed batch date and the version holding it (one tiny row)."""
+    def last_commit(self) -> dt.date | None:
+        """Last committed batch date."""
+        commits = self._commits()
+        return None if commits is None else commits.agg(F.max("batch_date")).first()[0]
+
+    def live_versions(self) -> list[str]:
+        """The versions that hold the table, oldest first: the last whole one and those after it."""
         commits = self._commits()
         if commits is None:
-            return None, None
-        row = commits.agg(F.max("batch_date").alias("d"), F.max_by("version", "batch_date").alias("v")).first()
-        return row["d"], row["v"]
+            return []
+        start = commits.where("whole").agg(F.max("batch_date").alias("start"))
+        return [r.version for r in commits.join(start, F.col("batch_date") >= F.col("start")).orderBy("batch_date").collect()]
 
     def current(self) -> DataFrame:
-        _, version = self.last_commit()
-        if version is None:
+        """The latest row of each key."""
+        return self.read(self.live_versions())
+
+    def read(self, versions: list[str]) -> DataFrame:
+        if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/versions/{version}")
+        parts = [self.spark.read.schema(self.schema).parquet(f"{self.root}/versions/{v}").withColumn("nth", F.lit(i)) for i, v in enumerate(versions)]
+        if len(parts) == 1:
+            return parts[0].drop("nth")
+        latest = reduce(DataFrame.unionByName, parts).groupBy(self.key).agg(F.max_by(F.struct(*self.values), "nth").alias("latest"))
+        return latest.select(self.key, "latest.*")
 
     def write_version(self, df: DataFrame) -> str:
         version = uuid.uuid4().hex
@@ -106,10 +131,10 @@ class VersionedTable:
         )
         return version
 
-    def commit(self, through: dt.date, version: str) -> None:
+    def commit(self, through: dt.date, version: str, whole: bool) -> None:
         """Make ``version`` the current one; a single file, so a stopped run commits all of it or nothing."""
         row = self.spark.range(1).select(
-            F.lit(through).alias("batch_date"), F.lit(version).alias("version"), F.current_timestamp().alias("committed_at")
+            F.lit(through).alias("batch_date"), F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"), F.lit(whole).alias("whole")
         )
         row.coalesce(1).write.mode("append").parquet(self._commits_path)
 
@@ -120,18 +145,20 @@ def _engaged_arrivals(raw_events: DataFrame, vocab: Vocabulary) -> DataFrame:
     ).select(
         "user_id",
         "event_time",
+        "received_at",
         wall_date("event_time").alias("activity_date"),
         wall_date("received_at").alias("batch_date"),
     )
 
 
-def _pending(arrivals: DataFrame, last: dt.date | None, through: dt.date | None) -> DataFrame:
-    cond = F.lit(True)
-    if last is not None:
-        cond = cond & (F.col("batch_date") > F.lit(last))
-    if through is not None:
-        cond = cond & (F.col("batch_date") <= F.lit(through))
-    return arrivals.where(cond)
+def _arrived(arrivals: DataFrame, after: dt.date | None, through: dt.date) -> DataFrame:
+    """Rows of the arrival dates after ``after`` and up to ``through``."""
+    found = arrivals.where(F.col("received_at") < _ntz(_next_midnight(through)))
+    return found if after is None else found.where(F.col("received_at") >= _ntz(_next_midnight(after)))
+
+
+def _next_midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
 
 
 def _on_days(arrivals: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -149,26 +176,28 @@ def _ntz(t: dt.datetime) -> F.Column:
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-def _merge_run(table: VersionedTable, arrivals: DataFrame, through: dt.date | None, key: str, merge) -> DataFrame:
-    """One run: find pending batches and touched days, write ``merge(...)`` as a new version, commit."""
-    last, _ = table.last_commit()
+def _merge_run(table: VersionedTable, arrivals: DataFrame, through: dt.date | None, merge) -> DataFrame:
+    """One run: find pending batches and touched days, write the rows of ``merge(...)`` as a new version, commit."""
+    last = table.last_commit()
     if through is None:
-        latest = arrivals.agg(F.max("batch_date")).first()[0]
+        latest = arrivals.agg(F.max("received_at")).first()[0]
         if latest is None:
             return table.current()
-        through = latest - dt.timedelta(days=1)
-    pending = _pending(arrivals, last, through)
-    newest = pending.agg(F.max("batch_date")).first()[0]
-    if newest is None:
+        through = latest.date() - dt.timedelta(days=1)
+    pending = _arrived(arrivals, last, through)
+    touched = pending.groupBy("activity_date").agg(F.max("batch_date").alias("newest")).collect()
+    if not touched:
         return table.current()
-    days = sorted(r[0] for r in pending.select("activity_date").distinct().collect())
-    history = _on_days(arrivals, days).where(F.col("batch_date") <= F.lit(newest))
-    prior = history.where(F.col("batch_date") <= F.lit(last)) if last is not None else history.limit(0)
-    old = table.current()
-    fresh = merge(history, prior, pending, old)
-    merged = old.join(fresh.select(key), key, "left_anti").unionByName(fresh)
-    version = table.write_version(merged)
-    table.commit(newest, version)
+    days, newest = sorted(r.activity_date for r in touched), max(r.newest for r in touched)
+    history = _on_days(_arrived(arrivals, None, newest), days)
+    prior = history.limit(0) if last is None else _arrived(history, None, last)
+    versions = table.live_versions()
+    old = table.read(versions)
+    changed = merge(history, prior, pending, old)
+    whole = not versions or len(versions) > RUNS_BEFORE_COMPACTION
+    if whole:
+        changed = old.join(changed.select(table.key), table.key, "left_anti").unionByName(changed)
+    table.commit(newest, table.write_version(changed), whole)
     return table.current()
 
 
@@ -195,7 +224,7 @@ def merge_daily_active_users(
         )
 
     table = VersionedTable(raw_events.sparkSession, state_root, DAU_SCHEMA)
-    return _merge_run(table, _engaged_arrivals(raw_events, vocab), through, "activity_date", merge)
+    return _merge_run(table, _engaged_arrivals(raw_events, vocab), through, merge)
 
 
 def merge_activity_state(
@@ -229,7 +258,7 @@ def merge_activity_state(
         )
 
     table = VersionedTable(raw_events.sparkSession, state_root, ACTIVITY_STATE_SCHEMA)
-    return _merge_run(table, _engaged_arrivals(raw_events, vocab), through, "user_id", merge)
+    return _merge_run(table, _engaged_arrivals(raw_events, vocab), through, merge)
 
 
 def arrival_cutoffs(raw_events: DataFrame, runs: int) -> list[dt.date]:

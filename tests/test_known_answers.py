@@ -191,6 +191,27 @@ def test_merge_starts_again_after_a_stop_before_the_commit(spark, scratch, monke
     assert rows(found, "user_id", "active_days", "engagement_events") == [(1, 1, 1)]
 
 
+def test_merges_write_touched_keys_only(spark, scratch, monkeypatch):
+    """User 1 comes back every day, user 2 never; the fourth run after the first whole one writes all again."""
+    monkeypatch.setattr(incremental, "RUNS_BEFORE_COMPACTION", 3)
+    days = [f"2024-03-0{n}" for n in range(1, 7)]
+    rows_in = log(spark, [(2, "2024-03-01 08:00:00", "session_start")] + [(1, f"{d} 09:00:00", "session_start") for d in days])
+    state, sizes = incremental.VersionedTable(spark, f"{scratch}/touched", incremental.ACTIVITY_STATE_SCHEMA), []
+    for n, d in enumerate(days):
+        found = incremental.merge_activity_state(rows_in, state.root, day(d))
+        assert rows(found, "user_id", "active_days", "last_active_date") == [(1, n + 1, day(d)), (2, 1, day(days[0]))]
+        sizes.append(state.read(state.live_versions()[-1:]).count())
+    assert sizes == [2, 1, 1, 1, 2, 1] and len(state.live_versions()) == 2
+
+
+def test_merges_look_for_pending_rows_by_arrival_time(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    arrivals = incremental._engaged_arrivals(Tables(spark, sf0001).raw_events(), incremental.DEFAULT_VOCABULARY)
+    plan = incremental._arrived(arrivals, day("2024-03-01"), day("2024-03-02"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(received_at,2024-03-02T00:00)" in plan and "LessThan(received_at,2024-03-03T00:00)" in plan
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_csv_round_trip(spark, scratch, ansi):
     texts = [" Social", "two ", "", None, 'a "quoted", text', "line\nbreak", "back\\slash", "Ünï"]
