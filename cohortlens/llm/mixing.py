@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in the order of their names, repeated as often as needed.
 WEIGHTS = (3, 1, 2)
 SHARE, MOST_EPOCHS = 1.5, 2.0
-#: Words at which a document has half of the full quality weight.
+#: Words at which the length of a document gives it half of the full quality weight.
 HALF_WEIGHT_WORDS = 50
 
 
@@ -30,6 +30,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def plain_quality(text: Column, size: Column) -> Column:
+    """A quality weight from 0 to 1 by simple signs: share of letters, share of lines that aren't repeats, and length."""
+    letters = F.regexp_count(text, F.lit(r"\p{L}")) / F.greatest(F.length(text), F.lit(1))
+    lines = F.split(text, "\n")
+    return letters * F.size(F.array_distinct(lines)) / F.size(lines) * size / (size + HALF_WEIGHT_WORDS)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most_epochs: float = MOST_EPOCHS) -> DataFrame:
     """Add ``rank`` and ``target`` to a table with one row per ``source`` and its ``source_size``.
 
@@ -50,40 +57,47 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return levels.select("source", "source_size", "rank", F.least("cap", F.col("level") * F.col("weight")).alias("target"))
 
 
-def mix(docs: DataFrame, weight: Column | None = None, seed: int = 7) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` of every row of ``docs`` (``doc_id, text, source``).
-
-    ``size`` is the number of words and ``taken`` the words that the mix takes,
-    repeats counted. ``weight`` is a positive quality weight over ``size`` and the
-    columns of ``docs``; by default documents of few words weigh less. Repeated rows are
-    sampled one by one, null sources form a source, empty texts take nothing, and an
-    empty table gives no rows.
-    """
-    quality = F.col("size") / (F.col("size") + HALF_WEIGHT_WORDS) if weight is None else weight
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 1) / F.lit(float(2**53 + 1))
-    sized = docs.withColumn("size", word_count(F.col("text"))).select(
-        "doc_id", "source", "size", F.coalesce(-F.log(uniform) / F.greatest(quality, F.lit(1e-9)), F.lit(float("inf"))).alias("key")
-    )
-    pieces = materialize(sized.repartitionByRange("source", "key", "doc_id").withColumn("piece", F.spark_partition_id()), "mixing")
+def placed(docs: DataFrame, weight: Column | None, seed: int, *kept: Column) -> DataFrame:
+    """``size, source_size, target, taken`` and the ``kept`` columns of every row of ``docs``."""
+    size = word_count(F.col("text"))
+    quality = plain_quality(F.col("text"), size) if weight is None else weight
+    content = F.xxhash64("text")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", content), 11) + 1) / F.lit(float(2**53 + 1))
+    key = F.coalesce(-F.log(uniform) / F.greatest(quality, F.lit(1e-9)), F.lit(float("inf")))
+    sized = docs.select(F.struct("doc_id", *kept).alias("row"), "source", size.alias("size"), key.alias("key"), content.alias("content"))
+    order = ["key", "row.doc_id", "content"]
+    pieces = materialize(sized.repartitionByRange("source", *order).withColumn("piece", F.spark_partition_id()), "mixing")
     by_piece = pieces.groupBy("source", "piece").agg(F.sum("size").alias("piece_size"))
     earlier = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = by_piece.withColumn("offset", F.coalesce(F.sum("piece_size").over(earlier), F.lit(0)))
     targets = source_targets(by_piece.groupBy("source").agg(F.sum("piece_size").alias("source_size")))
     known = offsets.alias("o").join(targets.alias("t"), F.col("o.source").eqNullSafe(F.col("t.source"))).select("o.source", "piece", "offset", "source_size", "target")
     joined = pieces.alias("p").join(known.alias("k"), F.col("p.source").eqNullSafe(F.col("k.source")) & (F.col("p.piece") == F.col("k.piece")))
-    before = F.sum("size").over(Window.partitionBy("p.piece", "p.source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    before = F.sum("size").over(Window.partitionBy("p.piece", "p.source").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - epochs * F.col("source_size")
     # A document is in the rest of the budget if at least half of its words are.
     part = F.when(before + F.col("offset") + F.col("size") / 2 <= rest, 1).otherwise(0)
-    return joined.select("doc_id", "size", "source_size", "target", ((epochs + part) * F.col("size")).cast("long").alias("taken"))
+    return joined.select("row", "size", "source_size", "target", ((epochs + part) * F.col("size")).cast("long").alias("taken"))
+
+
+def mix(docs: DataFrame, weight: Column | None = None, seed: int = 7) -> DataFrame:
+    """``doc_id, size, source_size, target, taken`` of every row of ``docs`` (``doc_id, text, source``).
+
+    ``size`` is the number of words and ``taken`` the words that the mix takes,
+    repeats counted. ``weight`` is a positive quality weight over the columns of
+    ``docs``; by default it is :func:`plain_quality`. Repeated rows are
+    sampled one by one, null sources form a source, empty texts take nothing, and an
+    empty table gives no rows.
+    """
+    return placed(docs, weight, seed).select("row.doc_id", "size", "source_size", "target", "taken")
 
 
 def sample_mix(docs: DataFrame, weight: Column | None = None, seed: int = 7) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it is taken; the columns stay the same."""
-    times = mix(docs, weight, seed).where("taken > 0").groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    joined = docs.alias("d").join(times.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
-    return joined.select("d.*", F.explode(F.sequence(F.lit(1), "times")).alias("__copy")).drop("__copy")
+    taken = placed(docs, weight, seed, F.struct("*").alias("whole")).where("taken > 0")
+    times = (F.col("taken") / F.col("size")).cast("int")
+    return taken.select("row.whole", F.explode(F.sequence(F.lit(1), times))).select("whole.*")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

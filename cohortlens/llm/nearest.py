@@ -3,8 +3,9 @@
 Pivots part the vectors into cells. Summaries of the cells, bounded by the number of
 pivots, tell for each cell of queries how high its k-th best score is at least, and
 from what distance to its own pivot a candidate could reach that. Only such candidates
-are copied to the queries' cell. Crowded cells are split into blocks of queries and
-slices of candidates; every block meets every slice, and their best are merged.
+are copied to the queries' cell. Crowded cells are split into blocks of queries and, by
+the number of candidates that can reach them, into slices; every block of a cell meets
+each of its slices, and their best are merged.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.corpus import materialize, read_table
 
-QUERIES_PER_CELL, CANDIDATES_PER_SLICE, MOST_PIVOTS = 1024, 16_384, 256
+QUERIES_PER_CELL, CANDIDATES_PER_SLICE, LEAST_PIVOTS, MOST_PIVOTS = 1024, 16_384, 8, 256
 
 
 def scaled_integers(vector: Column, scale: int = 64) -> Column:
@@ -61,18 +62,25 @@ def best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tu
     return np.concatenate(rows), np.concatenate(columns)
 
 
+def spread(ids: pa.Array) -> np.ndarray:
+    """Numbers from 0 on that are even over any divisor, whatever step the ids have."""
+    return (ids.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the k best rows for each query row.
 
-    ``vectors`` has ``vec_id``, each value once, and ``vector`` with whole numbers. Rows without a vector
-    take no part; shorter vectors are filled up with zeros. A query's own row is no
+    ``vectors`` has ``vec_id`` and ``vector`` with whole numbers. Rows without an id or a vector
+    take no part; shorter vectors are filled up with zeros. Repeated rows count once, and of
+    several vectors with one id the greatest, compared by component, stands for it. A query's own row is no
     candidate, ties go to the smaller ``vec_id``, and with fewer candidates all are returned.
+    Without queries there are no rows.
     """
-    rows = materialize(vectors.where("vector IS NOT NULL AND vec_id IS NOT NULL").select("vec_id", "vector", is_query.alias("is_query")), "vectors")
-    total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    pivots_wanted = max(1, min(MOST_PIVOTS, asked // QUERIES_PER_CELL))
+    usable = vectors.where("vector IS NOT NULL AND vec_id IS NOT NULL").select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    rows = materialize(usable.groupBy("vec_id").agg(F.max("vector").alias("vector"), F.max("is_query").alias("is_query")), "vectors")
+    pivots_wanted = min(MOST_PIVOTS, LEAST_PIVOTS + rows.where("is_query").count() // QUERIES_PER_CELL)
     pivots = matrix(pa.array([r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots_wanted).collect()], pa.list_(pa.int64()))).astype(float)
-    count, slices = max(1, len(pivots)), -(-total // CANDIDATES_PER_SLICE)
+    count = len(pivots)
 
     def nearest(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         points = matrix(vectors, pivots.shape[1]).astype(float)
@@ -102,7 +110,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     summary = parts.groupBy("asks", "cell", "other").agg(F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("longest").alias("longest")).collect()
     rings = [r for r in summary if not r.asks]
     # From which distance to its pivot a candidate of cell j can matter to the queries of cell i.
-    needed, blocks = np.full((count, count), np.inf), np.zeros(count, np.int64)
+    needed, blocks, slices = np.full((count, count), np.inf), np.zeros(count, np.int64), np.ones(count, np.int64)
     for i in {r.cell for r in summary if r.asks}:
         own = {r.other: r for r in summary if r.asks and r.cell == i}
         longest = max(own[0].longest, 1e-9)
@@ -116,20 +124,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         slack = 1e-6 * (1 + abs(reached)) if np.isfinite(reached) else 0
         needed[i] = [(reached - slack - own[j].high) / longest - 1e-6 for j in range(count)]
         blocks[i] = -(-own[0].rows // QUERIES_PER_CELL)
-    offsets = np.cumsum(blocks) - blocks
+        slices[i] = max(1, -(-sum(r.rows for r in rings if r.high >= needed[i, r.cell]) // CANDIDATES_PER_SLICE))
+    # Meeting places of a cell: for each of its blocks, one with each of its slices.
+    offsets = np.cumsum(blocks * slices) - blocks * slices
 
     @F.arrow_udf("array<long>")
     def query_cells(ids: pa.Array, vectors: pa.Array) -> pa.Array:
         cells = nearest(vectors)[1]
-        block = offsets[cells] + ids.to_numpy() // 7 % np.maximum(blocks[cells], 1)
-        return pa.array([[b * slices + s for s in range(slices)] for b in block.tolist()], pa.list_(pa.int64()))
+        first = offsets[cells] + spread(ids) % np.maximum(blocks[cells], 1) * slices[cells]
+        return pa.array([np.arange(a, a + n) for a, n in zip(first, slices[cells], strict=True)], pa.list_(pa.int64()))
 
     @F.arrow_udf("array<long>")
     def candidate_cells(ids: pa.Array, vectors: pa.Array) -> pa.Array:
         _, cells, distances = nearest(vectors)
-        reaches, piece = distances[:, None] >= needed[:, cells].T, ids.to_numpy() % slices
-        to = [np.arange(offsets[i], offsets[i] + blocks[i]) for i in range(count)]
-        return pa.array([np.concatenate([to[i] for i in np.flatnonzero(r)] or [to[0][:0]]) * slices + p for r, p in zip(reaches, piece, strict=True)], pa.list_(pa.int64()))
+        reaches, pieces = distances[:, None] >= needed[:, cells].T, spread(ids)[:, None] % slices
+        to = [offsets[i] + np.arange(blocks[i]) * slices[i] for i in range(count)]
+        return pa.array([np.concatenate([to[i] + p[i] for i in np.flatnonzero(r)] or [to[0][:0]]) for r, p in zip(reaches, pieces, strict=True)], pa.list_(pa.int64()))
 
     def solve(asks: pa.Table, candidates: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
