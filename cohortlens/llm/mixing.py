@@ -31,10 +31,11 @@ def word_count(text: Column) -> Column:
 
 
 def plain_quality(text: Column, size: Column) -> Column:
-    """A quality weight from 0 to 1 by simple signs: share of letters, share of lines that aren't repeats, and length."""
-    letters = F.regexp_count(text, F.lit(r"\p{L}")) / F.greatest(F.length(text), F.lit(1))
+    """A quality weight from 0 to 1 by simple signs: share of words with letters, share of lines that aren't repeats, and length."""
+    # A match runs from a word's first letter to its end, so that each word counts once.
+    with_letters = F.regexp_count(text, F.lit(r"\p{L}" + WORD.replace("+", "*")))
     lines = F.split(text, "\n")
-    return letters * F.size(F.array_distinct(lines)) / F.size(lines) * size / (size + HALF_WEIGHT_WORDS)
+    return with_letters * F.size(F.array_distinct(lines)) / F.size(lines) / (size + HALF_WEIGHT_WORDS)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most_epochs: float = MOST_EPOCHS) -> DataFrame:
