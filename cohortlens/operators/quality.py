@@ -5,7 +5,8 @@ log is grouped by all five columns once (nulls compare equal, so copies of a
 row with a null field still collapse), which removes the duplicate check's
 window and gives every check one row per distinct event. The unknown-user
 check looks up distinct ids only. The few that no user has are joined back with
-the events, so Spark can broadcast them and leave the log where it is.
+the events. Each of them stands in several parts of that join, so the events of one
+very busy account are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ USER_CHECKS = (
 
 EPOCH = dt.datetime(1970, 1, 1, 0, 0, 0)
 
+# Parts into which the events of each user are dealt to look up unknown users.
+USER_PARTS = 32
+
 
 def deduplicated_events(raw_events: DataFrame) -> DataFrame:
     """One row per distinct event row (all five columns, nulls equal) with its number of ``copies``.
@@ -53,7 +57,9 @@ def with_reasons(groups: DataFrame, rows: DataFrame, users: DataFrame, vocab: Vo
     ``groups`` are the distinct events of ``rows``; ``users`` has one row per known ``user_id``.
     """
     unknown = rows.select("user_id").distinct().join(users.select("user_id"), "user_id", "left_anti")
-    marked = groups.join(unknown.withColumn("_unknown_user", F.lit(True)), "user_id", "left")
+    parts = unknown.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))).alias("_part"), F.lit(True).alias("_unknown_user"))
+    part = F.pmod(F.hash(*EVENT_COLUMNS[1:]), F.lit(USER_PARTS))
+    marked = groups.withColumn("_part", part).join(parts, ["user_id", "_part"], "left").drop("_part")
     t = F.col("event_time")
     reason = (
         F.when(t.isNull(), F.lit("null_event_time"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rates import rate
-from cohortlens.operators import activity, approx, backfill, churn, cohorts, funnel, growth, kpis, scoring
+from cohortlens.operators import activity, approx, backfill, churn, cohorts, funnel, growth, kpis, quality, scoring
 from cohortlens.plans import incremental, ingest, jobs, sql_views
 from cohortlens.plans.workspace import dataset_tag
 from cohortlens.sources.files import read_back, write_table
@@ -310,6 +310,22 @@ def test_monthly_report_leaves_the_callers_views(spark, users, raw, scratch):
     ]
 
 
+def test_events_of_a_busy_unknown_user_are_spread(spark):
+    """Looking up users must not bring all events of one account into one task."""
+    events = spark.range(2000).select(F.lit(99).cast("long").alias("user_id"), F.timestamp_seconds(F.col("id") + 1_700_000_000).cast("timestamp_ntz").alias("event_time"), F.lit("signup").alias("event_type"), F.lit(None).cast("string").alias("feature"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        groups = quality.event_validation(events, spark.createDataFrame([(1,)], "user_id long")).groups
+        sizes = [r["count"] for r in groups.where("reason = 'unknown_user'").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 def test_csv_import(spark, scratch):
     # Deliberately awkward texts, made up for the test.
     texts = [" two words ", "", None, 'a "quoted", text', "line\nbreak", "return\rhere", "both\r\nends", "NA", "back\\slash", "Ünï", "#no comment"]
