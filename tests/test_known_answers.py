@@ -14,6 +14,7 @@ from cohortlens.functions.rates import rate
 from cohortlens.operators import activity, approx, backfill, churn, cohorts, funnel, growth, kpis, quality, scoring
 from cohortlens.plans import incremental, ingest, jobs, sql_views
 from cohortlens.plans.workspace import dataset_tag
+from cohortlens.sources import files
 from cohortlens.sources.files import read_back, write_table
 from cohortlens.sources.tables import EVENTS_SCHEMA, USERS_SCHEMA, Tables, load_events, load_users
 
@@ -310,6 +311,15 @@ def test_monthly_report_leaves_the_callers_views(spark, users, raw, scratch):
     ]
 
 
+def test_large_csv_tables_get_many_files(spark, scratch, monkeypatch):
+    """Each file is read by one task."""
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
+    df = spark.range(25).coalesce(1)
+    write_table(df, f"{scratch}/csv", "csv")
+    found = read_back(spark, f"{scratch}/csv", df.schema, "csv")
+    assert len(found.inputFiles()) == 3 and sorted(r.id for r in found.collect()) == list(range(25))
+
+
 def test_events_of_a_busy_unknown_user_are_spread(spark):
     """Looking up users must not bring all events of one account into one task."""
     events = spark.range(2000).select(F.lit(99).cast("long").alias("user_id"), F.timestamp_seconds(F.col("id") + 1_700_000_000).cast("timestamp_ntz").alias("event_time"), F.lit("signup").alias("event_type"), F.lit(None).cast("string").alias("feature"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("received_at"))
