@@ -56,7 +56,9 @@ def with_reasons(groups: DataFrame, rows: DataFrame, users: DataFrame, vocab: Vo
 
     ``groups`` are the distinct events of ``rows``; ``users`` has one row per known ``user_id``.
     """
-    unknown = rows.select("user_id").distinct().join(users.select("user_id"), "user_id", "left_anti")
+    # One aggregate instead of an anti-join, which Spark would run on all rows before it makes them distinct.
+    seen = rows.select("user_id", F.lit(False).alias("_known")).union(users.select("user_id", F.lit(True)))
+    unknown = seen.groupBy("user_id").agg(F.bool_or("_known").alias("_known")).where("NOT _known")
     parts = unknown.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))).alias("_part"), F.lit(True).alias("_unknown_user"))
     part = F.pmod(F.hash(*EVENT_COLUMNS[1:]), F.lit(USER_PARTS))
     marked = groups.withColumn("_part", part).join(parts, ["user_id", "_part"], "left").drop("_part")
