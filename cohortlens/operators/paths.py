@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,21 +72,31 @@ def user_sessions(events: DataFrame, minutes: int = 30, vocab: Vocabulary = DEFA
 
     ``user_id, session_start, session_end, events, duration_seconds``. Repeated rows count once;
     midnight doesn't end a session. Days are cut into sessions first and those are then joined across
-    midnight, so an account with very many events is dealt out by day.
+    midnight, so an account with very many events is dealt out by day. Each of the two steps sorts its rows
+    once and reads the sessions off in that order, without a table of groups in memory.
     """
     gap = F.make_dt_interval(mins=F.lit(minutes))
-    # The day bounds the first window; null users are kept together as one.
-    rows = timed_engagement(events, vocab).distinct().select("user_id", "event_time", F.col("event_time").cast("date").alias("day"))
 
     def joined(parts: DataFrame, keys: list[str]) -> DataFrame:
         """Join parts ``start, end, events`` that follow each other closely enough."""
-        order = Window.partitionBy(*keys).orderBy("start", "end")
-        apart = F.coalesce(F.col("start") >= F.lag("end").over(order) + gap, F.lit(True))
-        number = F.sum(F.col("apart").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        numbered = parts.withColumn("apart", apart).withColumn("number", number)
-        return numbered.groupBy(*keys, "number").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events")).drop("number")
-
-    moments = rows.groupBy("user_id", "day", F.col("event_time").alias("start")).agg(F.count("*").alias("events")).withColumn("end", F.col("start"))
+        order = Window.partitionBy(*keys).orderBy("start")
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marked = parts.withColumns({
+            "opens": F.coalesce(F.col("start") >= F.lag("end").over(order) + gap, F.lit(True)),
+            "closes": F.coalesce(F.lead("start").over(order) >= F.col("end") + gap, F.lit(True)),
+            "total": F.sum("events").over(so_far),
+        })
+        first = F.when(F.col("opens"), F.struct("start", (F.col("total") - F.col("events")).alias("before")))
+        closing = marked.withColumn("first", F.last(first, ignorenulls=True).over(so_far)).where("closes")
+        return closing.select(*keys, "first.start", "end", (F.col("total") - F.col("first.before")).alias("events"))
+
+    # The day bounds the first windows; null users are kept together as one.
+    time, rest = F.col("event_time"), ["event_type", "feature", "received_at"]
+    rows = timed_engagement(events, vocab).select("user_id", time.cast("date").alias("day"), time.alias("start"), *rest)
+    in_order = Window.partitionBy("user_id", "day").orderBy("start", *rest)
+    repeated = reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in ("start", *rest)])
+    once = rows.withColumn("repeated", repeated).where("NOT repeated")
+    moments = once.select("user_id", "day", "start", F.col("start").alias("end"), F.lit(1).cast("long").alias("events"))
     sessions = joined(joined(moments, ["user_id", "day"]).drop("day"), ["user_id"])
     seconds = microseconds_between(F.col("start"), F.col("end")) / 1e6
     return sessions.select("user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "events", seconds.alias("duration_seconds"))

@@ -99,6 +99,14 @@ def test_sessions_end_with_inactivity(events):
     assert paths.user_sessions(events.limit(0)).count() == 0
 
 
+def test_sessions_count_whole_repeats_once(spark):
+    """Rows that differ in one column only, or in a null, are different events of the same moment."""
+    late, kinds = DAY0 + dt.timedelta(days=1), V.engagement[:2]
+    rows = [(user, DAY0, kind, feature, received) for user in (1, None) for kind in kinds for feature in ("reporting", "", None) for received in (DAY0, late)]
+    found = paths.user_sessions(spark.createDataFrame(rows * 3, EVENTS_SCHEMA).repartition(4))
+    assert rows_of(found) == [(1, DAY0, DAY0, 12, 0.0), (None, DAY0, DAY0, 12, 0.0)]
+
+
 def test_survival_counts_users_as_long_as_they_were_watched(users, events):
     end = dt.date(2025, 3, 15)
     watched, expected = end - dt.timedelta(days=20), []

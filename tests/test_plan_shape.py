@@ -1,4 +1,4 @@
-"""Plan properties that matter at scale: combined queries read the event log once."""
+"""Plan properties that matter at scale: combined queries read the event log once, sessions hold no groups in memory."""
 
 import pytest
 
@@ -24,3 +24,8 @@ def _event_scans(df) -> int:
 @pytest.mark.parametrize("name", COMBINED)
 def test_one_scan_of_the_event_log(spark, sf0001, name):
     assert _event_scans(getattr(jobs, name)(spark, sf0001)) == 1
+
+
+def test_sessions_hold_no_groups_in_memory(spark, sf0001):
+    plan = jobs.user_sessions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
